@@ -21,21 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shoplytics.sources import files
+
 ROW_KEY = "row_key"
 RANK = "_rank"
 COMMITS = "_commits"
 COMMIT_SCHEMA = "version long, chunk string"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_path(spark, path)
-    return bool(fs.exists(hpath))
+    return files.exists(spark, path)
 
 
 def version_path(path: str, version: int) -> str:
