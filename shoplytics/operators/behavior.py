@@ -228,6 +228,19 @@ def approx_daily_active_users(sessions: DataFrame, lg_k: int = 14) -> DataFrame:
             .orderBy("day"))
 
 
+def user_activity_range(sessions: DataFrame, user_id: str, start, end) -> DataFrame:
+    """One user's session rows starting in ``[start, end)``, in time order.
+
+    The user and time predicates reach the Parquet scan as pushed filters.
+    """
+    lo = F.lit(str(start)).cast("timestamp_ntz")
+    hi = F.lit(str(end)).cast("timestamp_ntz")
+    return (sessions.where((F.col("user_id") == F.lit(user_id)) & (F.col("start_time") >= lo)
+                           & (F.col("start_time") < hi))
+            .select("session_id", "start_time", "end_time", "duration_seconds", "conversion_status", "source_file")
+            .orderBy("start_time", "session_id", "source_file"))
+
+
 TOP_VIEWED_PRODUCTS_SQL = """
 SELECT product_id, CAST(COUNT(*) AS BIGINT) AS views
 FROM (SELECT unnest(viewed_products) AS product_id FROM shop_sessions)
@@ -348,3 +361,11 @@ EXACT_DAILY_ACTIVE_USERS_SQL = """
 SELECT CAST(start_time AS DATE) AS day, CAST(COUNT(DISTINCT user_id) AS BIGINT) AS active_users
 FROM shop_sessions WHERE user_id IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+
+USER_ACTIVITY_RANGE_SQL = """
+SELECT session_id, start_time, end_time, duration_seconds, conversion_status, source_file
+FROM shop_sessions
+WHERE user_id = 'user_00000007' AND start_time >= TIMESTAMP '2026-04-01 00:00:00'
+  AND start_time < TIMESTAMP '2026-04-08 00:00:00'
+ORDER BY start_time, session_id, source_file
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,6 +79,18 @@ def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame
     return behavior.approx_daily_active_users(ShopTables(spark, tables_dir).sessions)
 
 
+DEFAULT_ACTIVITY_USER = "user_00000007"
+DEFAULT_ACTIVITY_START = datetime.datetime(2026, 4, 1)
+DEFAULT_ACTIVITY_END = datetime.datetime(2026, 4, 8)
+
+
+def user_activity_range(spark: SparkSession, tables_dir: str, user_id: str = DEFAULT_ACTIVITY_USER,
+                        start: datetime.datetime = DEFAULT_ACTIVITY_START,
+                        end: datetime.datetime = DEFAULT_ACTIVITY_END) -> DataFrame:
+    """One user's sessions starting within a time range, in time order."""
+    return behavior.user_activity_range(ShopTables(spark, tables_dir).sessions, user_id, start, end)
+
+
 def product_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per product view."""
     from shoplytics.operators.flatten import product_views as flatten_views
@@ -88,5 +102,3 @@ def line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shoplytics.operators.flatten import line_items as flatten_lines
     return flatten_lines(ShopTables(spark, tables_dir).transactions)
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "annotations"}]

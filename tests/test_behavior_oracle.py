@@ -16,9 +16,15 @@ CASES = [
     ("daily_kpis", activity.daily_kpis, behavior.DAILY_KPIS_SQL, True),
     ("page_transitions", activity.page_transitions, behavior.PAGE_TRANSITIONS_SQL, False),
     ("product_daily_metrics", activity.product_daily_metrics, behavior.PRODUCT_DAILY_METRICS_SQL, True),
+    ("user_activity_range", activity.user_activity_range, behavior.USER_ACTIVITY_RANGE_SQL, True),
 ]
 
 
+def test_activity_range_filters_reach_the_scan(spark, tiny_dir):
+    plan = activity.user_activity_range(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "EqualTo(user_id,user_00000007)" in plan
+
+
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_activity_matches_sql(spark, tables_dir, name, job, sql, ordered):
     assert_same(job(spark, tables_dir), tables_dir, sql, ordered=ordered)
