@@ -158,10 +158,15 @@ def page_journey_steady_state(sessions: DataFrame) -> DataFrame:
     the driver.
     """
     spark = sessions.sparkSession
-    rows = page_transitions(sessions).select("from_page", "to_page", "probability").limit(MAX_PAGE_TYPES ** 2 + 1)
-    collected = rows.collect()
-    if len(collected) > MAX_PAGE_TYPES ** 2:
-        raise ValueError("too many page types for a dense transition matrix")
+    rows = page_transitions(sessions).select("from_page", "to_page", "probability").persist()
+    try:
+        pages = (rows.select(F.col("from_page").alias("p")).unionByName(rows.select(F.col("to_page").alias("p")))
+                 .distinct().count())
+        if pages > MAX_PAGE_TYPES:
+            raise ValueError(f"{pages} page types is too many for a dense transition matrix")
+        collected = rows.collect()
+    finally:
+        rows.unpersist()
     entry, moves = {}, {}
     for r in collected:
         if r.from_page is None:
