@@ -1,9 +1,15 @@
 """Per-batch late-data handling with an explicit event-time watermark.
 
-After batch c the watermark is the greatest event time seen in batches up to
-c minus the allowed lateness; a row of batch c is late when its event time is
-earlier than the watermark after batch c-1.  Late rows go to a late-data
-table; the rest are aggregated and added to the running state.
+Input arrives in chunks (one file per chunk, in chunk order).  After chunk c
+the watermark is the greatest event time seen in chunks up to c minus the
+allowed lateness; a row of chunk c is late when its event time is earlier
+than the watermark after chunk c-1.  Late rows go to a late-data table; the
+rest are aggregated and added to the running state.
+
+A micro-batch may carry several consecutive chunks: the watermark before
+each chunk is then computed from the per-chunk maxima of the batch (one small
+row per chunk), so the outcome is the same as one micro-batch per chunk with
+far fewer batches.
 
 State, late rows and the watermark are kept per batch id under the job's
 checkpoint folder: ``state/`` and ``late/`` (Parquet) and ``meta/`` (one
@@ -19,8 +25,9 @@ import datetime
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from shoplytics.sources import files
 from shoplytics.streaming import io
@@ -42,7 +49,11 @@ def read_watermark(spark, root: str, batch_id: int) -> dict:
 
 def fold_batch(batch: DataFrame, batch_id: int, root: str, event_time: str, lateness: datetime.timedelta,
                aggregate: Callable[[DataFrame], DataFrame], keys: list[str], measures: list[str],
-               state_schema: str) -> None:
+               state_schema: str, chunk: Column | None = None) -> None:
+    """Apply one micro-batch: set late rows aside, add the rest to the state, advance the watermark.
+
+    ``chunk`` orders the chunks inside a batch (null: the batch is one chunk).
+    """
     spark = batch.sparkSession
     state_root, late_root = f"{root}/state", f"{root}/late"
     done = applied_batches(spark, root)
@@ -51,14 +62,20 @@ def fold_batch(batch: DataFrame, batch_id: int, root: str, event_time: str, late
     earlier = [b for b in done if b < batch_id]
     prev = earlier[-1] if earlier else None
     prev_max = read_watermark(spark, root, prev)["max_event"] if prev is not None else None
-    watermark = prev_max - lateness if prev_max is not None else None
-    rows = batch.persist()
+    rows = batch.withColumn("_chunk", chunk if chunk is not None else F.lit(0)).persist()
     try:
-        batch_max = rows.agg(F.max(event_time)).first()[0]
-        late = F.col(event_time) < F.lit(watermark) if watermark is not None else F.lit(False)
-        if watermark is not None:
-            io.write_batch(rows.where(late), late_root, batch_id)
-        added = aggregate(rows.where(~late | F.col(event_time).isNull()))
+        maxima = sorted(((r[0], r[1]) for r in rows.groupBy("_chunk").agg(F.max(event_time)).collect()),
+                        key=lambda r: (r[0] is None, r[0]))
+        running, cutoffs = prev_max, []
+        for value, chunk_max in maxima:
+            cutoffs.append((value, running - lateness if running is not None else None))
+            if chunk_max is not None:
+                running = chunk_max if running is None else max(running, chunk_max)
+        cut = spark.createDataFrame(cutoffs, StructType([rows.schema["_chunk"], StructField("_cut", TimestampNTZType())]))
+        marked = rows.join(F.broadcast(cut), rows["_chunk"].eqNullSafe(cut["_chunk"])).drop(cut["_chunk"])
+        late = F.coalesce(F.col(event_time) < F.col("_cut"), F.lit(False))
+        io.write_batch(marked.where(late).drop("_chunk", "_cut"), late_root, batch_id)
+        added = aggregate(marked.where(~late).drop("_chunk", "_cut"))
         fields = spark.createDataFrame([], state_schema).schema.fields
         if prev is not None:
             previous = spark.read.schema(state_schema).parquet(io.batch_path(state_root, prev))
@@ -68,10 +85,9 @@ def fold_batch(batch: DataFrame, batch_id: int, root: str, event_time: str, late
                        state_root, batch_id)
     finally:
         rows.unpersist()
-    new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
-    new_wm = new_max - lateness if new_max is not None else None
+    new_wm = running - lateness if running is not None else None
     files.write_text(spark, _meta_file(root, batch_id), json.dumps(
-        {"max_event": new_max.isoformat() if new_max else None, "watermark": new_wm.isoformat() if new_wm else None}))
+        {"max_event": running.isoformat() if running else None, "watermark": new_wm.isoformat() if new_wm else None}))
 
 
 def late_rows(spark, root: str, schema: str) -> DataFrame:
