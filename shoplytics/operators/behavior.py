@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplytics.functions.money import MONEY_SUM, money_sum
 from shoplytics.functions.text import count_entries, normalized_device, strip_space
 from shoplytics.operators.flatten import line_items
+from shoplytics.sources.tables import spread
 
 CONVERTED = "converted"
 
@@ -179,6 +180,7 @@ def product_daily_metrics(sessions: DataFrame, tx: DataFrame) -> DataFrame:
     their start date and orders on their timestamp's date.
     """
     zero_money = F.lit(0).cast(MONEY_SUM)
+    sessions, tx = spread(sessions), spread(tx)
     views = (sessions.select(F.to_date("start_time").alias("day"),
                              F.explode("viewed_products").alias("product_id"))
              .where(F.col("product_id").isNotNull())
@@ -213,7 +215,7 @@ def approx_distinct(c: str, lg_k: int = 14):
 
 def approx_distinct_viewers(sessions: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct users per viewed product."""
-    return (sessions.where(F.col("user_id").isNotNull())
+    return (spread(sessions).where(F.col("user_id").isNotNull())
             .select("user_id", F.explode("viewed_products").alias("product_id"))
             .where(F.col("product_id").isNotNull())
             .groupBy("product_id")

@@ -2,35 +2,40 @@
 
 Array references (order lines, viewed products) are checked with a join to
 the catalog ids, never with a driver-side list.  Each row is tagged with an
-id before its array is unnested; the row itself rides along on its first
-element only, and one aggregation per tag brings row and flags back
-together, all in one plan.
+id on the scan itself, before any redistribution, so every branch of the plan
+sees the same id for the same row.  The unnested references are joined to the
+catalog, the ids of rows with an unknown reference are collected by a small
+aggregation, and those ids are joined back to the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.dates import floor_seconds_between
 from shoplytics.functions.money import MONEY_SUM
+from shoplytics.sources.tables import spread
 
 VALID_STATUSES = ("converted", "abandoned", "browsed")
+ROW_TAG = "_row"
 
 
-def _flag_unknown_refs(df: DataFrame, refs, known_ids: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: some element of ``refs`` is null or not among ``known_ids.id``."""
-    row = F.struct(*[F.col(c) for c in df.columns])
-    tagged = df.select(F.monotonically_increasing_id().alias("_row"), row.alias("_data"), refs.alias("_refs"))
-    exploded = tagged.select("_row", "_data", F.posexplode_outer("_refs").alias("_pos", "_ref"))
-    exploded = exploded.select("_row", F.when(F.coalesce(F.col("_pos"), F.lit(0)) == 0, F.col("_data"))
-                               .alias("_data"), "_pos", "_ref")
-    matched = exploded.join(known_ids.select(F.col("id").alias("_ref"), F.lit(True).alias("_known")),
-                            "_ref", "left")
-    unknown = F.col("_pos").isNotNull() & F.col("_known").isNull()
-    grouped = matched.groupBy("_row").agg(F.first("_data", ignorenulls=True).alias("_data"),
-                                          F.max(unknown).alias(flag))
-    return grouped.select("_data.*", flag)
+def tag_rows(df: DataFrame) -> DataFrame:
+    """Give each row an id, taken where the rows are read, then spread narrow inputs."""
+    return spread(df.withColumn(ROW_TAG, F.monotonically_increasing_id()))
+
+
+def flag_unknown_refs(tagged: DataFrame, refs: Column, known_ids: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: some element of ``refs`` is null or not among ``known_ids.id``.
+
+    Only the tags of flagged rows are shuffled back, not the rows.
+    """
+    known = known_ids.select(F.col("id").alias("_ref"), F.lit(True).alias("_known"))
+    bad = (tagged.select(ROW_TAG, F.explode(refs).alias("_ref"))
+           .join(known, "_ref", "left").where(F.col("_known").isNull())
+           .select(ROW_TAG).distinct().withColumn(flag, F.lit(True)))
+    return tagged.join(bad, ROW_TAG, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
 def _known(df: DataFrame, column: str) -> DataFrame:
@@ -47,22 +52,20 @@ def validate_transactions(tx: DataFrame, products: DataFrame, users: DataFrame)
                            lambda acc, it: (acc + it["subtotal"]).cast(MONEY_SUM))
     bad_line = F.exists("items", lambda it: F.coalesce(
         it["subtotal"] != it["quantity"] * it["unit_price"], F.lit(True)))
-    with_lines = _flag_unknown_refs(tx, F.transform("items", lambda it: it["product_id"]),
-                                    _known(products, "product_id"), "unknown_product")
+    with_lines = flag_unknown_refs(tag_rows(tx), F.transform("items", lambda it: it["product_id"]),
+                                   _known(products, "product_id"), "unknown_product")
     known_users = _known(users, "user_id").select(F.col("id").alias("user_id"), F.lit(True).alias("_user_known"))
     flagged = with_lines.join(known_users, "user_id", "left").select(
         *tx.columns,
         (F.col("items").isNull() | (F.size("items") == 0)).alias("empty_items"),
-        F.coalesce("unknown_product", F.lit(False)).alias("unknown_product"),
+        "unknown_product",
         F.coalesce(bad_line, F.lit(False)).alias("line_mismatch"),
         F.coalesce(F.col("subtotal") != F.when(F.col("items").isNull(), F.lit(0).cast(MONEY_SUM))
-                   .otherwise(line_sum), F.lit(True))
-        .alias("subtotal_mismatch"),
+                   .otherwise(line_sum), F.lit(True)).alias("subtotal_mismatch"),
         F.coalesce(F.col("total") != F.col("subtotal") - F.col("discount"), F.lit(True)).alias("total_mismatch"),
         F.col("_user_known").isNull().alias("unknown_user"),
         F.col("timestamp").isNull().alias("missing_timestamp"))
-    flags = TRANSACTION_FLAGS
-    return flagged.withColumn("valid", ~F.greatest(*[F.col(f) for f in flags]))
+    return flagged.withColumn("valid", ~F.greatest(*[F.col(f) for f in TRANSACTION_FLAGS]))
 
 
 TRANSACTION_FLAGS = ("empty_items", "unknown_product", "line_mismatch", "subtotal_mismatch",
@@ -73,8 +76,8 @@ SESSION_FLAGS = ("unknown_user", "ends_before_start", "duration_mismatch", "miss
 
 def validate_sessions(sessions: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Every session row (repeats included) with six problem flags and ``valid``."""
-    with_views = _flag_unknown_refs(sessions, F.col("viewed_products"), _known(products, "product_id"),
-                                    "unknown_view")
+    with_views = flag_unknown_refs(tag_rows(sessions), F.col("viewed_products"), _known(products, "product_id"),
+                                   "unknown_view")
     known_users = _known(users, "user_id").select(F.col("id").alias("user_id"), F.lit(True).alias("_user_known"))
     end, start, dur = F.col("end_time"), F.col("start_time"), F.col("duration_seconds")
     flagged = with_views.join(known_users, "user_id", "left").select(
@@ -83,7 +86,7 @@ def validate_sessions(sessions: DataFrame, products: DataFrame, users: DataFrame
         F.coalesce(end < start, F.lit(False)).alias("ends_before_start"),
         (end.isNotNull() & dur.isNotNull() & (dur != floor_seconds_between(start, end))).alias("duration_mismatch"),
         (end.isNull() | dur.isNull()).alias("missing_end"),
-        F.coalesce("unknown_view", F.lit(False)).alias("unknown_view"),
+        "unknown_view",
         (~F.coalesce(F.col("conversion_status").isin(*VALID_STATUSES), F.lit(False))).alias("bad_status"))
     return flagged.withColumn("valid", ~F.greatest(*[F.col(f) for f in SESSION_FLAGS]))
 
