@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.money import MONEY_SUM, round_half_up
 from shoplytics.operators.flatten import line_items
+from shoplytics.session import work_root
 
 
 def dataset_summary(users: DataFrame, categories: DataFrame, products: DataFrame,
@@ -54,32 +55,103 @@ def price_orders(tx: DataFrame, products: DataFrame) -> DataFrame:
 
 ALLOCATION_SCHEMA = ("transaction_id string, pos int, product_id string, quantity bigint, "
                      "accepted boolean, stock_after bigint")
+EDGE_SCHEMA = "part int, product_id string, opening bigint, consumed bigint, table array<bigint>"
 
 
-def _fold_stock(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk one partition's requests, sorted by product then request order.
+def request_order() -> list:
+    """Product, then timestamp (nulls last), transaction id and line position."""
+    return ["product_id", F.asc_nulls_last("timestamp"), "transaction_id", "pos"]
 
-    Only the current product's remaining stock is kept between rows, so memory
-    does not depend on how many requests a product has.
+
+def transfer_table(opening: int, quantities: np.ndarray) -> tuple[np.ndarray, int]:
+    """Remaining stock after a run of requests, for every starting stock.
+
+    Returns ``(table, consumed)``: ``table[r]`` is the stock left from a start
+    of ``r`` for ``r`` up to ``min(opening, consumed)``, and any larger start
+    covers every request, leaving ``r - consumed`` (``consumed`` is the run's
+    total requested quantity).  All starting values are simulated together;
+    values that meet stay merged, so after the first few requests only a
+    handful of distinct values remain and each further request costs little.
     """
-    current, remaining = None, 0
+    valid = quantities[quantities >= 0]
+    consumed = int(valid.sum())
+    top = min(opening, consumed)
+    values = np.arange(top + 1, dtype=np.int64)
+    index = np.arange(top + 1)
+    for i, q in enumerate(valid):
+        values = np.where(values >= q, values - q, values)
+        if i % 32 == 31:
+            values, back = np.unique(values, return_inverse=True)
+            index = back[index]
+    return values[index], consumed
+
+
+def _apply(table: list, consumed: int, stock: int) -> int:
+    return table[stock] if stock < len(table) else stock - consumed
+
+
+def _quantities(pdf: pd.DataFrame) -> np.ndarray:
+    """Request quantities, with null as a request nothing can satisfy."""
+    return pdf["quantity"].fillna(-1).to_numpy(dtype=np.int64)
+
+
+def _edge_tables(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For one partition of requests in request order: the transfer tables of its
+    first and last product runs (the only runs that can continue in a
+    neighbouring partition)."""
+    part = None
+    runs: list[list] = []  # [product, opening, [quantity arrays]] for the first and the current run
     for pdf in batches:
+        if pdf.empty:
+            continue
+        part = int(pdf["_part"].iloc[0])
         products = pdf["product_id"].to_numpy()
-        opening = pdf["opening"].to_numpy()
-        qty = pdf["quantity"].to_numpy()
-        accepted = np.zeros(len(pdf), dtype=bool)
-        after = np.zeros(len(pdf), dtype=np.int64)
-        for i in range(len(pdf)):
-            if products[i] != current:
-                current, remaining = products[i], int(opening[i])
-            q = qty[i]
-            if not pd.isna(q) and remaining >= q:
-                remaining -= int(q)
-                accepted[i] = True
-            after[i] = remaining
-        yield pd.DataFrame({"transaction_id": pdf["transaction_id"], "pos": pdf["pos"],
-                            "product_id": pdf["product_id"], "quantity": pdf["quantity"],
-                            "accepted": accepted, "stock_after": after})
+        change = np.flatnonzero(products[1:] != products[:-1]) + 1
+        starts = np.concatenate([[0], change])
+        ends = np.concatenate([change, [len(pdf)]])
+        quantities = _quantities(pdf)
+        for a, b in zip(starts, ends):
+            product = products[a]
+            if runs and runs[-1][0] == product:
+                runs[-1][2].append(quantities[a:b])
+            else:
+                if len(runs) == 2:
+                    runs.pop()  # a middle run: it cannot reach another partition
+                runs.append([product, int(pdf["opening"].iloc[a]), [quantities[a:b]]])
+    rows = []
+    for product, opening, qs in runs:
+        table, consumed = transfer_table(opening, np.concatenate(qs))
+        rows.append((part, product, opening, consumed, table.tolist()))
+    yield pd.DataFrame(rows, columns=["part", "product_id", "opening", "consumed", "table"])
+
+
+def _fold(starts: dict):
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Walk one partition in request order, starting each product run from its
+        known stock; only the current remaining stock is kept between rows."""
+        current, remaining = None, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            part = int(pdf["_part"].iloc[0])
+            products = pdf["product_id"].to_numpy()
+            opening = pdf["opening"].to_numpy()
+            qty = _quantities(pdf)
+            accepted = np.zeros(len(pdf), dtype=bool)
+            after = np.zeros(len(pdf), dtype=np.int64)
+            for i in range(len(pdf)):
+                if products[i] != current:
+                    current = products[i]
+                    remaining = starts.get((part, current), int(opening[i]))
+                q = qty[i]
+                if 0 <= q <= remaining:
+                    remaining -= q
+                    accepted[i] = True
+                after[i] = remaining
+            yield pd.DataFrame({"transaction_id": pdf["transaction_id"], "pos": pdf["pos"],
+                                "product_id": pdf["product_id"], "quantity": pdf["quantity"],
+                                "accepted": accepted, "stock_after": after})
+    return fold
 
 
 def allocate_stock(tx: DataFrame, products: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -88,26 +160,49 @@ def allocate_stock(tx: DataFrame, products: DataFrame, partitions: int | None =
     Requests are ordered by timestamp (nulls last), transaction id and line
     position.  A request is accepted when its product is in the catalog and
     the remaining stock covers its quantity; a refused request uses no stock,
-    so a later smaller one may pass.  Unknown or null products are refused
-    with a null ``stock_after``.
-
-    The fold is sequential per product, so requests are hash-partitioned by
-    product and sorted inside each partition; a Pandas function then streams
-    through each partition in Arrow batches.  Every product's requests are in
-    one task, but never held in memory at once.
+    so a later smaller one may pass.  Unknown or null products, and null
+    quantities, are refused; unknown products get a null ``stock_after``.
+
+    The fold is sequential per product, yet a promoted product may hold a
+    large share of all lines, so its requests must not sit in one task.
+    Requests are range-partitioned in request order (product first) and
+    materialised with ``checkpoint()``: a hot product then spans several
+    partitions.  Pass one computes, in parallel, the transfer table
+    (remaining stock out for every stock in) of the first and last product
+    run of each partition; the driver composes those few tables in partition
+    order to find the stock each run starts with; pass two folds every
+    partition in parallel from those starting values.  Only two tables per
+    partition reach the driver, each at most ``opening stock + 1`` values.
     """
+    spark = tx.sparkSession
     requests = line_items(tx).select("transaction_id", "pos", "product_id", "quantity", "timestamp")
     stock = products.select("product_id", F.coalesce("current_stock", F.lit(0)).cast("long").alias("opening"))
     joined = requests.join(stock, "product_id", "left")
     refused = (joined.where(F.col("opening").isNull())
                .select("transaction_id", "pos", "product_id", "quantity",
                        F.lit(False).alias("accepted"), F.lit(None).cast("long").alias("stock_after")))
-    known = joined.where(F.col("opening").isNotNull())
-    n = partitions or int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (known.repartition(n, "product_id")
-               .sortWithinPartitions("product_id", F.asc_nulls_last("timestamp"), "transaction_id", "pos"))
-    folded = ordered.select("transaction_id", "pos", "product_id", "quantity", "opening") \
-        .mapInPandas(_fold_stock, ALLOCATION_SCHEMA)
+    n = partitions or max(spark.sparkContext.defaultParallelism,
+                          int(spark.conf.get("spark.sql.shuffle.partitions")))
+    work_root(spark)
+    ordered = (joined.where(F.col("opening").isNotNull())
+               .repartitionByRange(n, *request_order()).sortWithinPartitions(*request_order())
+               .select("transaction_id", "pos", "product_id", "quantity", "opening",
+                       F.spark_partition_id().alias("_part"))
+               .checkpoint())
+    edges = ordered.mapInPandas(_edge_tables, EDGE_SCHEMA).collect()
+    runs: dict[str, list] = {}
+    for row in edges:
+        if row.product_id is not None:
+            runs.setdefault(row.product_id, []).append(row)
+    starts = {}
+    for product, parts in runs.items():
+        if len(parts) < 2:
+            continue
+        remaining = parts[0].opening
+        for row in sorted(parts, key=lambda r: r.part):
+            starts[(row.part, product)] = remaining
+            remaining = _apply(row.table, row.consumed, remaining)
+    folded = ordered.mapInPandas(_fold(starts), ALLOCATION_SCHEMA)
     return folded.unionByName(refused)
 
 

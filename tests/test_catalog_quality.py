@@ -52,7 +52,7 @@ def brute_force_allocation(lines, stock):
         if product is None or product not in remaining:
             out.append((txn, pos, product, qty, False, None))
             continue
-        ok = qty is not None and remaining[product] >= qty
+        ok = qty is not None and 0 <= qty <= remaining[product]
         if ok:
             remaining[product] -= qty
         out.append((txn, pos, product, qty, ok, remaining[product]))
@@ -91,6 +91,50 @@ def test_allocation_matches_brute_force(spark, tables_dir):
     assert all(r[5] is None or r[5] >= 0 for r in got)
 
 
+def test_allocation_splits_a_hot_product_exactly(spark):
+    # Made-up orders: one product holds most requests and spans many partitions.
+    import random
+    rng = random.Random(7)
+    items = "array<struct<product_id:string,quantity:bigint,unit_price:decimal(18,2),subtotal:decimal(18,2)>>"
+    base = datetime.datetime(2026, 3, 3)
+    rows, lines = [], []
+    for i in range(3000):
+        ts = None if i % 97 == 0 else base + datetime.timedelta(minutes=rng.randrange(20000))
+        basket = []
+        for pos in range(rng.randint(1, 3)):
+            product = "hot" if rng.random() < 0.7 else rng.choice(["a", "b", "c", "zz", None])
+            qty = None if rng.random() < 0.01 else rng.randint(0, 6)
+            basket.append((product, qty, None, None))
+            lines.append((ts, f"t{i:05d}", pos, product, qty))
+        rows.append((f"t{i:05d}", ts, basket))
+    tx = spark.createDataFrame(rows, f"transaction_id string, timestamp timestamp_ntz, items {items}") \
+        .withColumn("user_id", F.lit(None).cast("string")).withColumn("total", F.lit(None).cast("decimal(18,2)"))
+    products = spark.createDataFrame([("hot", 900), ("a", 40), ("b", None), ("c", 5)],
+                                     "product_id string, current_stock bigint")
+    stock = {"hot": 900, "a": 40, "b": 0, "c": 5}
+    expected = []
+    for r in brute_force_allocation(lines, stock):
+        expected.append(r if r[3] is not None or r[4] is False else r)
+    key = lambda r: tuple(str(x) for x in r)
+    for parts in (1, 5, 23):
+        got = [tuple(r) for r in inventory.allocate_stock(tx, products, partitions=parts).collect()]
+        assert sorted(got, key=key) == sorted(expected, key=key), parts
+
+
+def test_transfer_table_matches_direct_simulation():
+    import numpy as np
+    rng = np.random.default_rng(3)
+    for opening in (0, 3, 50, 400):
+        qs = rng.integers(0, 9, size=300)
+        table, consumed = inventory.transfer_table(opening, qs)
+        for start in range(opening + 1):
+            r = start
+            for q in qs:
+                if r >= q:
+                    r -= q
+            assert inventory._apply(list(table), consumed, start) == r
+
+
 def test_stock_after_orders_balances(spark, tiny_dir):
     rows = catalog.stock_after_orders(spark, tiny_dir).collect()
     assert all(r.closing_stock >= 0 for r in rows)
