@@ -92,11 +92,15 @@ def cohort_revenue(tx: DataFrame, users: DataFrame) -> DataFrame:
     """Order totals by the buyer's registration year and month.
 
     Orders of null or unknown users drop out (inner join); a null
-    registration date forms one group.
+    registration date forms one group.  Orders are summed per user before
+    the join, so the join sees one row per buyer however many orders a
+    single account holds.
     """
     reg = users.select("user_id", F.year("registration_date").alias("reg_year"),
                        F.month("registration_date").alias("reg_month"))
-    return (tx.select("user_id", "total").join(reg, "user_id")
+    per_user = (tx.where(F.col("user_id").isNotNull()).groupBy("user_id")
+                .agg(F.sum("total").alias("total")))
+    return (per_user.join(reg, "user_id")
             .groupBy("reg_year", "reg_month")
             .agg(F.sum("total").cast(MONEY_SUM).alias("total_revenue"))
             .orderBy(F.asc_nulls_first("reg_year"), F.asc_nulls_first("reg_month")))

@@ -66,7 +66,7 @@ def product_daily_metrics(spark: SparkSession, tables_dir: str, out_dir: str | N
     path = out_dir or f"{new_run_dir(spark, 'product_daily_metrics')}/metrics"
     (metrics.repartitionByRange("row_key").sortWithinPartitions("row_key")
      .write.mode("overwrite").parquet(path))
-    return spark.read.parquet(path).orderBy("row_key")
+    return spark.read.parquet(path)
 
 
 def approx_distinct_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:

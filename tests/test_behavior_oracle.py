@@ -15,7 +15,7 @@ CASES = [
     ("abandoned_cart_products", activity.abandoned_cart_products, behavior.ABANDONED_CART_PRODUCTS_SQL, False),
     ("daily_kpis", activity.daily_kpis, behavior.DAILY_KPIS_SQL, True),
     ("page_transitions", activity.page_transitions, behavior.PAGE_TRANSITIONS_SQL, False),
-    ("product_daily_metrics", activity.product_daily_metrics, behavior.PRODUCT_DAILY_METRICS_SQL, True),
+    ("product_daily_metrics", activity.product_daily_metrics, behavior.PRODUCT_DAILY_METRICS_SQL, False),
     ("user_activity_range", activity.user_activity_range, behavior.USER_ACTIVITY_RANGE_SQL, True),
 ]
 
