@@ -18,9 +18,17 @@ from shoplytics.operators.flatten import line_items
 from shoplytics.sources.sql import sql_query
 
 
-def _lines_with_category(tx: DataFrame, products: DataFrame) -> DataFrame:
-    catalog = products.select("product_id", "category_id")
-    return line_items(tx).join(catalog, "product_id")
+def _catalog_categories(products: DataFrame) -> DataFrame:
+    return products.select("product_id", "category_id")
+
+
+def _per_product(lines: DataFrame, keys: list[str], *aggs) -> DataFrame:
+    """Aggregate lines per product (and ``keys``) before meeting the catalog.
+
+    The join then sees at most one row per product and key instead of one per
+    line, so a promoted product holding a large share of lines cannot skew it.
+    """
+    return lines.where(F.col("product_id").isNotNull()).groupBy("product_id", *keys).agg(*aggs)
 
 
 def best_sellers(tx: DataFrame, k: int | None = 10) -> DataFrame:
@@ -41,7 +49,8 @@ def category_revenue(tx: DataFrame, products: DataFrame) -> DataFrame:
 
     Lines whose product is null or not in the catalog drop out.
     """
-    return (_lines_with_category(tx, products).groupBy("category_id")
+    per_product = _per_product(line_items(tx), [], F.sum("subtotal").alias("subtotal"))
+    return (per_product.join(_catalog_categories(products), "product_id").groupBy("category_id")
             .agg(money_sum("subtotal").alias("total_revenue"))
             .orderBy(F.desc("total_revenue"), F.asc_nulls_last("category_id")))
 
@@ -49,8 +58,10 @@ def category_revenue(tx: DataFrame, products: DataFrame) -> DataFrame:
 # The SQL report: every matched line adds its whole order total.
 CATEGORY_ORDER_VALUE_SPARK_SQL = """
 SELECT p.category_id, SUM(l.total) AS total_revenue
-FROM (SELECT t.total, item.product_id AS product_id
-      FROM {transactions} t LATERAL VIEW explode(t.items) exploded AS item) l
+FROM (SELECT item.product_id AS product_id, SUM(t.total) AS total
+      FROM {transactions} t LATERAL VIEW explode(t.items) exploded AS item
+      WHERE item.product_id IS NOT NULL
+      GROUP BY item.product_id) l
 JOIN {products} p ON l.product_id = p.product_id
 GROUP BY p.category_id
 ORDER BY total_revenue DESC NULLS LAST, p.category_id ASC NULLS LAST
@@ -62,7 +73,8 @@ def category_order_value(tx: DataFrame, products: DataFrame) -> DataFrame:
 
     An order with three matched lines adds its total three times; this is the
     SQL report's definition and is kept as its own measure, distinct from
-    ``category_revenue``.  Written as one SQL statement over the two tables.
+    ``category_revenue``.  Written as one SQL statement over the two tables;
+    the statement sums per product before joining the catalog.
     """
     result = sql_query(tx.sparkSession, CATEGORY_ORDER_VALUE_SPARK_SQL,
                        transactions=tx, products=products)
@@ -113,9 +125,10 @@ def category_seasonality(tx: DataFrame, products: DataFrame) -> DataFrame:
     over its months present; null when that mean is 0.  The window runs over
     at most twelve aggregated rows per category.
     """
-    lines = (_lines_with_category(tx.where(F.col("timestamp").isNotNull()), products)
-             .withColumn("month", F.month("timestamp")))
-    monthly = lines.groupBy("category_id", "month").agg(money_sum("subtotal").alias("revenue"))
+    lines = line_items(tx.where(F.col("timestamp").isNotNull())).withColumn("month", F.month("timestamp"))
+    per_product = _per_product(lines, ["month"], F.sum("subtotal").alias("subtotal"))
+    monthly = (per_product.join(_catalog_categories(products), "product_id")
+               .groupBy("category_id", "month").agg(money_sum("subtotal").alias("revenue")))
     mean = F.avg(F.col("revenue").cast("double")).over(Window.partitionBy("category_id"))
     return (monthly.withColumn("_mean", mean)
             .select("category_id", F.col("month").cast("int"), "revenue",
@@ -125,11 +138,15 @@ def category_seasonality(tx: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def category_best_sellers(tx: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
-    """The top ``k`` products by units within each category, ties by product id."""
-    per_product = (_lines_with_category(tx, products)
-                   .groupBy("category_id", "product_id")
-                   .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
-                        money_sum("subtotal").alias("revenue")))
+    """The top ``k`` products by units within each category, ties by product id.
+
+    Spark turns the rank filter into a per-task group limit, so each task
+    sends at most ``k`` rows per category to the final ranking.
+    """
+    per_product = (_per_product(line_items(tx), [],
+                                F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
+                                money_sum("subtotal").alias("revenue"))
+                   .join(_catalog_categories(products), "product_id"))
     order = Window.partitionBy("category_id").orderBy(F.desc("units"), F.asc("product_id"))
     return (per_product.withColumn("rank", F.row_number().over(order).cast("int"))
             .where(F.col("rank") <= k)
