@@ -85,3 +85,23 @@ SELECT t.transaction_id, t.user_id, t."timestamp", t.total, t.status, u.registra
        u.geo_data.country AS country
 FROM shop_transactions t JOIN shop_users u ON t.user_id = u.user_id
 """
+
+
+def lookup(left: DataFrame, right: DataFrame, local: str, foreign: str, alias: str,
+           unwind: bool = False) -> DataFrame:
+    """Attach to each left row the array of right rows whose ``foreign`` equals its ``local``.
+
+    Document-style lookup: the array is empty (never null) when nothing
+    matches.  Right rows are grouped per key before the join, so each left
+    row meets one grouped row.  With ``unwind`` the result has one row per
+    match instead (an inner join), with the match as a struct column.
+    """
+    matches = F.struct(*[F.col(c) for c in right.columns])
+    if unwind:
+        return left.join(right.select(F.col(foreign).alias("_key"), matches.alias(alias)),
+                         left[local] == F.col("_key")).drop("_key")
+    grouped = (right.where(F.col(foreign).isNotNull()).groupBy(F.col(foreign).alias("_key"))
+               .agg(F.collect_list(matches).alias(alias)))
+    empty = F.array().cast(grouped.schema[alias].dataType)
+    return (left.join(grouped, left[local] == F.col("_key"), "left").drop("_key")
+            .withColumn(alias, F.coalesce(F.col(alias), empty)))

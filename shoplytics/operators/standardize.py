@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplytics.functions.text import UNKNOWN, count_entries, normalized_device, with_default
 
@@ -49,3 +50,40 @@ SELECT session_id, COALESCE(user_id, 'unknown') AS user_id, start_time, end_time
        source_file
 FROM shop_sessions
 """
+
+
+def normalize_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace ISO date-time text columns with TIMESTAMP_NTZ values (null when not valid)."""
+    from shoplytics.functions.dates import parse_iso_timestamp
+    return df.withColumns({c: parse_iso_timestamp(F.col(c).cast("string")) for c in columns})
+
+
+def standardize(df: DataFrame, schema: StructType, defaults: dict | None = None,
+                flatten: bool = False) -> DataFrame:
+    """Bring rows to a declared schema.
+
+    Columns are cast with ``try_cast`` (a value that does not fit becomes
+    null), columns missing from the input are added as null, ``defaults``
+    fill nulls per column, and with ``flatten`` every struct column is
+    replaced by its fields named ``<column>_<field>``.
+    """
+    defaults = defaults or {}
+    present = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        value = F.col(field.name).try_cast(field.dataType) if field.name in present \
+            else F.lit(None).cast(field.dataType)
+        if field.name in defaults:
+            value = F.coalesce(value, F.lit(defaults[field.name]).cast(field.dataType))
+        cols.append(value.alias(field.name))
+    out = df.select(*cols)
+    if flatten:
+        flat = []
+        for field in schema.fields:
+            if isinstance(field.dataType, StructType):
+                flat += [F.col(f"{field.name}.{sub.name}").alias(f"{field.name}_{sub.name}")
+                         for sub in field.dataType.fields]
+            else:
+                flat.append(F.col(field.name))
+        out = out.select(*flat)
+    return out
