@@ -22,6 +22,15 @@ from shoplytics.operators.baskets import co_purchase_pairs
 from shoplytics.operators.behavior import page_transitions
 from shoplytics.session import work_root
 
+def _by_source(edges: DataFrame) -> DataFrame:
+    """Hash-partition an edge list by ``src`` once and materialise it.
+
+    The partitioning survives ``checkpoint()``, so every round's join with the
+    node table on ``src`` shuffles only the node table, never the edges.
+    """
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return edges.repartition(n, "src").checkpoint()
+
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node id reachable from it.
@@ -34,7 +43,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     Returns ``node``, ``component``.
     """
     work_root(edges.sparkSession)
-    links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    links = _by_source(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     labels = links.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         neighbour_min = (links.join(labels.withColumnRenamed("node", "src"), "src")
@@ -69,40 +78,47 @@ def copurchase_product_groups(tx: DataFrame, min_count: int = 3) -> DataFrame:
             .orderBy("component_id", "product_id"))
 
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8,
-                      max_rounds: int = 500) -> DataFrame:
+def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7,
+                      max_rounds: int = 1000, check_every: int = 4) -> DataFrame:
     """PageRank over a weighted directed graph where every node has an outgoing edge.
 
     rank(b) = (1 - d) / N + d x sum_a rank(a) x w(a, b) / W(a).  Iteration
     starts from the weighted out-degree share (the walk's stationary
-    distribution without teleport on a symmetric graph) and stops once the
-    change bounds the remaining error below ``rel_tol`` of the smallest
-    possible rank.  ``edges``: ``src``, ``dst``, ``weight``.  Returns ``node``,
-    ``rank``.
+    distribution without teleport on a symmetric graph).  Every
+    ``check_every`` rounds the ranks are checkpointed and the change of the
+    last round is measured; iteration stops once that change bounds the
+    remaining error below ``rel_tol`` of the smallest possible rank.
+    ``edges``: ``src``, ``dst``, ``weight``.  Returns ``node``, ``rank``.
     """
     spark = edges.sparkSession
     work_root(spark)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("W"))
-    moves = (edges.join(out_weight, "src")
-             .select("src", "dst", (F.col("weight") / F.col("W")).alias("p")).checkpoint())
-    nodes = moves.select(F.col("src").alias("node")).unionByName(moves.select(F.col("dst").alias("node"))).distinct()
+    moves = _by_source(edges.join(out_weight, "src")
+                       .select("src", "dst", (F.col("weight") / F.col("W")).alias("p")))
+    nodes = moves.select(F.col("src").alias("node")).unionByName(moves.select(F.col("dst").alias("node"))) \
+        .distinct().checkpoint()
     total_weight = out_weight.agg(F.sum("W")).first()[0]
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
     rank = (nodes.join(out_weight.withColumnRenamed("src", "node"), "node", "left")
             .select("node", (F.coalesce("W", F.lit(0)) / F.lit(float(total_weight))).alias("rank")).checkpoint())
-    # Error after a round is at most d / (1 - d) times the L1 change; ranks are at least (1 - d) / N.
+    # Error after a round is at most d / (1 - d) times that round's L1 change; ranks are at least (1 - d) / N.
     tolerance = rel_tol * (1 - damping) / n * (1 - damping) / damping
-    for _ in range(max_rounds):
-        flow = (moves.join(rank.withColumnRenamed("node", "src"), "src")
+
+    def step(current: DataFrame) -> DataFrame:
+        flow = (moves.join(current.withColumnRenamed("node", "src"), "src")
                 .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-        new = (nodes.join(flow, "node", "left")
-               .select("node", (F.lit((1 - damping) / n) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
-               .checkpoint())
-        change = new.join(rank.withColumnRenamed("rank", "old"), "node") \
+        return nodes.join(flow, "node", "left").select(
+            "node", (F.lit((1 - damping) / n) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
+
+    for done in range(0, max_rounds, check_every):
+        for _ in range(check_every - 1):
+            rank = step(rank)
+        before = rank.checkpoint()
+        rank = step(before).checkpoint()
+        change = rank.join(before.withColumnRenamed("rank", "old"), "node") \
             .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        rank = new
         if change is None or change <= tolerance:
             return rank
     raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
