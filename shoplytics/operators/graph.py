@@ -192,3 +192,65 @@ def page_journey_steady_state(sessions: DataFrame) -> DataFrame:
     shares = long_run_shares(entry, moves)
     return spark.createDataFrame([(s, v) for s, v in shares.items() if s is not None],
                                  "page_type string, share double").orderBy("page_type")
+
+
+CO_PURCHASE_EDGES_SQL = """
+pairs AS (
+  SELECT a.pid AS a, b.pid AS b, COUNT(*) AS n
+  FROM (SELECT rid, unnest(items).product_id AS pid, generate_subscripts(items, 1) AS pos
+        FROM (SELECT row_number() OVER () AS rid, items FROM shop_transactions)) a
+  JOIN (SELECT rid, unnest(items).product_id AS pid, generate_subscripts(items, 1) AS pos
+        FROM (SELECT row_number() OVER () AS rid, items FROM shop_transactions)) b
+    ON a.rid = b.rid AND a.pos <> b.pos
+  WHERE a.pid IS NOT NULL AND b.pid IS NOT NULL AND a.pid <> b.pid
+  GROUP BY 1, 2)
+"""
+
+COPURCHASE_PRODUCT_GROUPS_SQL = """
+WITH RECURSIVE """ + CO_PURCHASE_EDGES_SQL.strip() + """,
+edges AS (SELECT a, b FROM pairs WHERE n >= 3),
+reach(node, comp) AS (
+  SELECT a, a FROM edges
+  UNION
+  SELECT e.b, r.comp FROM reach r JOIN edges e ON r.node = e.a),
+labels AS (SELECT node, MIN(comp) AS component_id FROM reach GROUP BY node)
+SELECT node AS product_id, component_id,
+       CAST(COUNT(*) OVER (PARTITION BY component_id) AS BIGINT) AS component_size
+FROM labels
+"""
+
+PRODUCT_RANK_COPURCHASE_SQL = """
+WITH RECURSIVE """ + CO_PURCHASE_EDGES_SQL.strip() + """,
+w AS (SELECT a, b, n / SUM(n) OVER (PARTITION BY a) AS p FROM pairs),
+nodes AS (SELECT DISTINCT a AS node FROM pairs),
+cnt AS (SELECT COUNT(*) AS k FROM nodes),
+pr(it, node, rank) AS (
+  SELECT 0, node, 1.0 / (SELECT k FROM cnt) FROM nodes
+  UNION ALL
+  SELECT pr.it + 1, w.b, 0.15 / (SELECT k FROM cnt) + 0.85 * SUM(pr.rank * w.p)
+  FROM pr JOIN w ON pr.node = w.a WHERE pr.it < 300 GROUP BY pr.it, w.b)
+SELECT node AS product_id, rank FROM pr WHERE it = 300
+"""
+
+PAGE_JOURNEY_STEADY_STATE_SQL = """
+WITH RECURSIVE steps AS (
+  SELECT CASE WHEN i > 1 THEN page_views[i - 1].page_type END AS f, page_views[i].page_type AS t
+  FROM (SELECT page_views, generate_subscripts(page_views, 1) AS i FROM shop_sessions
+        WHERE page_views IS NOT NULL)),
+c AS (SELECT f, t, COUNT(*) AS n FROM steps GROUP BY ALL),
+entry AS (SELECT t AS page, SUM(n) / SUM(SUM(n)) OVER () AS p FROM c WHERE f IS NULL GROUP BY t),
+moves AS (SELECT f, t, n / SUM(n) OVER (PARTITION BY f) AS p FROM c WHERE f IS NOT NULL),
+pages AS (SELECT f AS page FROM c WHERE f IS NOT NULL UNION SELECT t FROM c WHERE t IS NOT NULL),
+chain AS (
+  SELECT f, t, p FROM moves
+  UNION ALL SELECT page, page, 1.0 FROM pages WHERE page NOT IN (SELECT f FROM moves)),
+lazy AS (SELECT f, t, SUM(p) / 2 + CASE WHEN f = t THEN 0.5 ELSE 0 END AS p FROM chain GROUP BY f, t
+         UNION ALL
+         SELECT page, page, 0.5 FROM pages WHERE page NOT IN (SELECT f FROM chain WHERE f = t)),
+walk(it, page, p) AS (
+  SELECT 0, page, p FROM entry
+  UNION ALL
+  SELECT walk.it + 1, lazy.t, SUM(walk.p * lazy.p) FROM walk JOIN lazy ON walk.page = lazy.f
+  WHERE walk.it < 4000 GROUP BY walk.it, lazy.t)
+SELECT page AS page_type, p AS share FROM walk WHERE it = 4000 AND page IS NOT NULL
+"""

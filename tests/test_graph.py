@@ -101,3 +101,13 @@ def test_page_steady_state_matches_cesaro_average(spark, tables_dir):
     assert set(got) == set(pages)
     assert abs(sum(got.values()) - 1) < 1e-9
     assert max(abs(got[k] - expected[idx[k]]) for k in pages) < 1e-3
+
+
+def test_graph_queries_match_sql(spark, tables_dir):
+    from helpers import assert_same
+    assert_same(graphs.copurchase_product_groups(spark, tables_dir), tables_dir,
+                graph.COPURCHASE_PRODUCT_GROUPS_SQL)
+    assert_same(graphs.product_rank_copurchase(spark, tables_dir), tables_dir,
+                graph.PRODUCT_RANK_COPURCHASE_SQL, places=9, rel_tol=1e-6)
+    assert_same(graphs.page_journey_steady_state(spark, tables_dir), tables_dir,
+                graph.PAGE_JOURNEY_STEADY_STATE_SQL, places=9, rel_tol=1e-6)
