@@ -1,6 +1,5 @@
 """Graph analyses against brute-force versions computed from DuckDB pair counts."""
 
-import time
 
 import numpy as np
 

@@ -3,7 +3,6 @@
 import json
 import tempfile
 
-from pyspark.sql import functions as F
 
 from helpers import assert_same, duck
 from shoplytics.operators import keyed_sessions as ks
