@@ -1,18 +1,21 @@
 """Keyed tables on Parquet: rows addressed by a text row key, cells grouped in
 column families, last write wins.
 
-A keyed table is a folder.  Every state is written whole to a new version
-folder (``v00000001``, ...) and never overwritten, so a reader of one version
-is never disturbed by a writer of the next.  A small commit log
-(``_commits``, Parquet) records which version is current and, for incremental
-loads, which input chunks each version has absorbed; a version folder without
-a commit record is an interrupted write and is ignored.
-
-Rows carry a ``_rank`` struct: when two writes hit the same key the row with
-the greater rank wins, whatever the order the writes arrive in, so
-re-applying a write changes nothing.  Versions are written range-partitioned
-and sorted by ``row_key`` so Parquet min/max statistics let prefix scans skip
-files and row groups.
+A keyed table is a folder of numbered version folders (``v00000000``, ...),
+each written once and never overwritten, plus a small commit log
+(``_commits``, Parquet) that records every committed version, its kind and,
+for incremental loads, which input chunks it absorbed.  A version folder
+without a commit record is an interrupted write and is ignored.
+
+Versions are either a *base* (the whole table) or a *delta* (only the rows of
+one upsert).  Rows carry a ``_rank`` struct and the row with the greatest
+rank wins a key, so merging is order-independent and idempotent: an upsert
+just writes its rows as a delta (cost grows with the batch, not the table),
+readers merge the newest base with the deltas after it, and a compaction
+writes the merged result as a new base once enough deltas have piled up.
+Versions are sorted by ``row_key`` so Parquet min/max statistics let prefix
+scans skip row groups; a key filter on a read is pushed below the merge into
+every version's scan.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ from shoplytics.sources import files
 ROW_KEY = "row_key"
 RANK = "_rank"
 COMMITS = "_commits"
-COMMIT_SCHEMA = "version long, chunk string"
+COMMIT_SCHEMA = "version long, chunk string, kind string"
+BASE, DELTA = "base", "delta"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -50,14 +54,20 @@ def commits(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COMMIT_SCHEMA).parquet(log)
 
 
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Committed (version, kind) pairs in version order (one row per version)."""
+    rows = commits(spark, path).groupBy("version").agg(F.first("kind").alias("kind")).collect()
+    return sorted((int(r.version), r.kind) for r in rows)
+
+
 def current_version(spark: SparkSession, path: str) -> int | None:
     """The newest committed version, or None for a table that does not exist."""
-    row = commits(spark, path).agg(F.max("version")).first()
-    return None if row[0] is None else int(row[0])
+    versions = _versions(spark, path)
+    return versions[-1][0] if versions else None
 
 
-def _record(spark: SparkSession, path: str, version: int, chunks: list[str | None]) -> None:
-    rows = [(version, c) for c in chunks] or [(version, None)]
+def _record(spark: SparkSession, path: str, version: int, chunks: list[str | None], kind: str) -> None:
+    rows = [(version, c, kind) for c in chunks] or [(version, None, kind)]
     (spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
      .write.mode("append").parquet(f"{path.rstrip('/')}/{COMMITS}"))
 
@@ -70,15 +80,7 @@ def ensure_keyed_table(spark: SparkSession, path: str, key_columns: StructType |
     fields = [StructField(ROW_KEY, StringType())] + list(key_columns) + family_schema(families) + \
         [StructField(RANK, rank)]
     spark.createDataFrame([], StructType(fields)).write.mode("overwrite").parquet(version_path(path, 0))
-    _record(spark, path, 0, [])
-
-
-def read_keyed_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
-    """The rows of one committed version (the newest by default)."""
-    v = current_version(spark, path) if version is None else version
-    if v is None:
-        raise FileNotFoundError(f"no keyed table at {path}")
-    return spark.read.parquet(version_path(path, v))
+    _record(spark, path, 0, [], BASE)
 
 
 def merge_rows(current: DataFrame, updates: DataFrame) -> DataFrame:
@@ -88,26 +90,70 @@ def merge_rows(current: DataFrame, updates: DataFrame) -> DataFrame:
     candidate per key and task.
     """
     both = current.unionByName(updates.select(*current.columns))
-    row = F.struct(*[F.col(c) for c in current.columns])
-    return both.groupBy(ROW_KEY).agg(F.max_by(row, F.col(RANK)).alias("_r")).select("_r.*")
+    others = [c for c in current.columns if c != ROW_KEY]
+    row = F.struct(*[F.col(c) for c in others])
+    merged = both.groupBy(ROW_KEY).agg(F.max_by(row, F.col(RANK)).alias("_r"))
+    # The key stays the grouping column itself, so key filters on a read are
+    # pushed below the merge into every version's scan.
+    return merged.select(ROW_KEY, *[F.col(f"_r.{c}").alias(c) for c in others]).select(*current.columns)
+
+
+def read_keyed_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The table as of one committed version (the newest by default).
+
+    The newest base at or before that version is merged with the deltas
+    committed after it.
+    """
+    versions = [(v, k) for v, k in _versions(spark, path) if version is None or v <= version]
+    if not versions:
+        raise FileNotFoundError(f"no keyed table at {path}")
+    base = max(v for v, k in versions if k == BASE)
+    deltas = [v for v, k in versions if k == DELTA and v > base]
+    table = spark.read.parquet(version_path(path, base))
+    if not deltas:
+        return table
+    updates = spark.read.schema(table.schema).parquet(*[version_path(path, v) for v in deltas])
+    return merge_rows(table, updates)
+
+
+def _write_sorted(df: DataFrame, target: str, partitions: int) -> None:
+    df.repartitionByRange(partitions, ROW_KEY).sortWithinPartitions(ROW_KEY).write.mode("overwrite").parquet(target)
+
+
+def compact(spark: SparkSession, path: str, partitions: int | None = None) -> int:
+    """Write the merged table as a new base version; returns its number."""
+    merged = read_keyed_table(spark, path)
+    version = current_version(spark, path) + 1
+    _write_sorted(merged, version_path(path, version),
+                  partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    _record(spark, path, version, [], BASE)
+    return version
 
 
 def upsert_rows(spark: SparkSession, path: str, updates: DataFrame, chunks: list[str | None] | None = None,
-                partitions: int | None = None) -> int:
-    """Merge ``updates`` into the newest version, write the next version and commit it.
+                partitions: int | None = None, compact_after: int = 8) -> int:
+    """Write ``updates`` as a new delta version and commit it; returns the version number.
 
-    Returns the new version number.  ``chunks`` names the inputs absorbed, for
-    incremental loads that must resume after a stop.
+    Rows of the batch that share a key are reduced to the winner first.
+    ``chunks`` names the inputs absorbed, for incremental loads that must
+    resume after a stop.  Once ``compact_after`` deltas follow the newest
+    base, the table is compacted into a new base.
     """
-    base = current_version(spark, path)
-    if base is None:
+    versions = _versions(spark, path)
+    if not versions:
         raise FileNotFoundError(f"create the keyed table at {path} first")
-    merged = merge_rows(read_keyed_table(spark, path, base), updates)
+    empty = spark.read.parquet(version_path(path, 0)).limit(0)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    version = base + 1
-    (merged.repartitionByRange(n, ROW_KEY).sortWithinPartitions(ROW_KEY)
-     .write.mode("overwrite").parquet(version_path(path, version)))
-    _record(spark, path, version, chunks or [])
+    version = versions[-1][0] + 1
+    # The first write into a new (empty) table is the whole table: store it as a base.
+    kind = BASE if versions == [(0, BASE)] else DELTA
+    _write_sorted(merge_rows(empty, updates), version_path(path, version), n)
+    _record(spark, path, version, chunks or [], kind)
+    if kind == BASE:
+        return version
+    last_base = max(v for v, k in versions if k == BASE)
+    if sum(1 for v, k in versions if k == DELTA and v > last_base) + 1 >= compact_after:
+        return compact(spark, path, n)
     return version
 
 

@@ -119,3 +119,20 @@ def test_incremental_load_resumes_without_loss(spark, tables_dir):
 def test_top_customer_sessions(spark, tables_dir):
     assert_same(jobs.top_customer_sessions(spark, tables_dir), tables_dir, ks.TOP_CUSTOMER_SESSIONS_SQL,
                 ordered=True)
+
+
+def test_prefix_filter_reaches_every_version_with_deltas(spark, tiny_dir):
+    path = _fresh() + "/t"
+    sessions = spark.read.parquet(f"{tiny_dir}/shop_sessions.parquet")
+    jobs.load_activity(spark, sessions, path)
+    jobs.load_activity(spark, sessions, path)
+    assert [k for _, k in keyed._versions(spark, path)] == ["base", "base", "delta"]
+    scan = jobs.scan_user_sessions(spark, tiny_dir, "user_00000007", table_path=path)
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("StringStartsWith(row_key,user_00000007)") >= 2
+    once = _fresh() + "/once"
+    jobs.load_activity(spark, sessions, once)
+    single = jobs.scan_user_sessions(spark, tiny_dir, "user_00000007", table_path=once)
+    assert [tuple(r) for r in scan.collect()] == [tuple(r) for r in single.collect()]
+    version = keyed.compact(spark, path)
+    assert keyed.read_keyed_table(spark, path, version).count() == keyed.read_keyed_table(spark, once).count()
