@@ -12,11 +12,13 @@ row per chunk), so the outcome is the same as one micro-batch per chunk with
 far fewer batches.
 
 State, late rows and the watermark are kept per batch id under the job's
-checkpoint folder: ``state/`` and ``late/`` (Parquet) and ``meta/`` (one
-small JSON file per batch, written last, which marks the batch as applied).
-A replayed batch that was already applied is skipped; one that was
-interrupted is recomputed from the previous batch's state, so every batch
-counts exactly once.  Measures must be additive (counts and sums).
+checkpoint folder: ``state/`` (the batch's partial aggregates) and ``late/``
+(Parquet) and ``meta/`` (one small JSON file per batch, written last, which
+marks the batch as applied).  The running aggregate is the sum of all
+batches' partial aggregates, so a batch costs as much as its own rows, not
+the whole state.  A replayed batch that was already applied is skipped; one
+that was interrupted rewrites its own folders, so every batch counts exactly
+once.  Measures must be additive (counts and sums).
 """
 
 from __future__ import annotations
@@ -77,11 +79,7 @@ def fold_batch(batch: DataFrame, batch_id: int, root: str, event_time: str, late
         io.write_batch(marked.where(late).drop("_chunk", "_cut"), late_root, batch_id)
         added = aggregate(marked.where(~late).drop("_chunk", "_cut"))
         fields = spark.createDataFrame([], state_schema).schema.fields
-        if prev is not None:
-            previous = spark.read.schema(state_schema).parquet(io.batch_path(state_root, prev))
-            added = previous.unionByName(added.select(*previous.columns))
-        state = added.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-        io.write_batch(state.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields]),
+        io.write_batch(added.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields]),
                        state_root, batch_id)
     finally:
         rows.unpersist()
@@ -95,9 +93,12 @@ def late_rows(spark, root: str, schema: str) -> DataFrame:
     return io.read_appended(spark, f"{root}/late", schema)
 
 
-def current_state(spark, root: str, schema: str) -> DataFrame:
-    """The running aggregate after the newest applied batch."""
+def current_state(spark, root: str, schema: str, keys: list[str], measures: list[str]) -> DataFrame:
+    """The running aggregate after the newest applied batch: partial aggregates summed per key."""
     done = applied_batches(spark, root)
     if not done:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(io.batch_path(f"{root}/state", done[-1]))
+    parts = spark.read.schema(schema).parquet(*[io.batch_path(f"{root}/state", b) for b in done])
+    fields = {f.name: f.dataType for f in parts.schema.fields}
+    return (parts.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+            .select(*[F.col(c).cast(fields[c]).alias(c) for c in parts.columns]))
