@@ -55,6 +55,7 @@ def test_json_entity_files_round_trip(spark, tiny_dir):
 
 
 def test_lookup_embeds_matches_or_unwinds(spark):
+    # Made-up users and orders, with a null key on each side and an orphan order.
     left = spark.createDataFrame([("u1",), ("u2",), (None,)], "user_id string")
     right = spark.createDataFrame([("t1", "u1"), ("t2", "u1"), ("t3", None), ("t4", "u9")],
                                   "transaction_id string, user_id string")
