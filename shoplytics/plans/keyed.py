@@ -66,8 +66,7 @@ def apply_session_chunks(spark: SparkSession, sessions: DataFrame, table_path: s
     Only the list of chunk names (one per delivered file) reaches the driver.
     """
     keyed.ensure_keyed_table(spark, table_path, ks.ACTIVITY_KEYS, ks.ACTIVITY_FAMILIES, ks.ACTIVITY_RANK)
-    done = {r[0] for r in keyed.commits(spark, table_path).where(F.col("chunk").isNotNull())
-            .select("chunk").distinct().collect()}
+    done = keyed.committed_chunks(spark, table_path)
     names = [r[0] for r in sessions.select("source_file").distinct()
              .select("source_file", chunk_number("source_file").alias("n")).orderBy("n", "source_file").collect()]
     pending = [c for c in names if c not in done]

@@ -2,10 +2,11 @@
 column families, last write wins.
 
 A keyed table is a folder of numbered version folders (``v00000000``, ...),
-each written once and never overwritten, plus a small commit log
-(``_commits``, Parquet) that records every committed version, its kind and,
-for incremental loads, which input chunks it absorbed.  A version folder
-without a commit record is an interrupted write and is ignored.
+plus a commit log (``_commits``: one small JSON file per committed version,
+moved into place only after the version's data is complete) that records the
+version's kind and, for incremental loads, which input chunks it absorbed.
+A version folder without a commit record is an interrupted write and is
+ignored.
 
 Versions are either a *base* (the whole table) or a *delta* (only the rows of
 one upsert).  Rows carry a ``_rank`` struct and the row with the greatest
@@ -20,6 +21,8 @@ every version's scan.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -29,7 +32,6 @@ from shoplytics.sources import files
 ROW_KEY = "row_key"
 RANK = "_rank"
 COMMITS = "_commits"
-COMMIT_SCHEMA = "version long, chunk string, kind string"
 BASE, DELTA = "base", "delta"
 
 
@@ -46,18 +48,29 @@ def family_schema(families: dict[str, list[str]]) -> list[StructField]:
             for fam, quals in families.items()]
 
 
-def commits(spark: SparkSession, path: str) -> DataFrame:
-    """The commit log: one row per (version, chunk); chunk is null for whole loads."""
-    log = f"{path.rstrip('/')}/{COMMITS}"
-    if not path_exists(spark, log):
-        return spark.createDataFrame([], COMMIT_SCHEMA)
-    return spark.read.schema(COMMIT_SCHEMA).parquet(log)
+def _commit_dir(path: str) -> str:
+    return f"{path.rstrip('/')}/{COMMITS}"
+
+
+def commit_records(spark: SparkSession, path: str) -> list[dict]:
+    """Committed versions in order, each ``{"version", "kind", "chunks"}``."""
+    records = []
+    for name in files.child_names(spark, _commit_dir(path)):
+        if name.startswith("v") and name.endswith(".json"):
+            record = json.loads(files.read_text(spark, f"{_commit_dir(path)}/{name}"))
+            record["version"] = int(name[1:-5])
+            records.append(record)
+    return sorted(records, key=lambda r: r["version"])
+
+
+def committed_chunks(spark: SparkSession, path: str) -> set[str]:
+    """Every input chunk absorbed by a committed version."""
+    return {c for r in commit_records(spark, path) for c in r.get("chunks", [])}
 
 
 def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """Committed (version, kind) pairs in version order (one row per version)."""
-    rows = commits(spark, path).groupBy("version").agg(F.first("kind").alias("kind")).collect()
-    return sorted((int(r.version), r.kind) for r in rows)
+    """Committed (version, kind) pairs in version order."""
+    return [(r["version"], r["kind"]) for r in commit_records(spark, path)]
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
@@ -67,9 +80,8 @@ def current_version(spark: SparkSession, path: str) -> int | None:
 
 
 def _record(spark: SparkSession, path: str, version: int, chunks: list[str | None], kind: str) -> None:
-    rows = [(version, c, kind) for c in chunks] or [(version, None, kind)]
-    (spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-     .write.mode("append").parquet(f"{path.rstrip('/')}/{COMMITS}"))
+    text = json.dumps({"kind": kind, "chunks": [c for c in chunks if c is not None]})
+    files.write_text(spark, f"{_commit_dir(path)}/v{version:08d}.json", text)
 
 
 def ensure_keyed_table(spark: SparkSession, path: str, key_columns: StructType | list[StructField],
