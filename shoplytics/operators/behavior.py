@@ -181,20 +181,25 @@ def product_daily_metrics(sessions: DataFrame, tx: DataFrame) -> DataFrame:
     """
     zero_money = F.lit(0).cast(MONEY_SUM)
     sessions, tx = spread(sessions), spread(tx)
-    views = (sessions.select(F.to_date("start_time").alias("day"),
-                             F.explode("viewed_products").alias("product_id"))
-             .where(F.col("product_id").isNotNull())
-             .select("product_id", "day", F.lit(1).alias("views"), F.lit(0).alias("cart_adds"),
-                     F.lit(0).cast("long").alias("units"), zero_money.alias("revenue")))
-    carts = (sessions.select(F.to_date("start_time").alias("day"),
-                             F.explode(F.map_keys("cart_contents")).alias("product_id"))
-             .select("product_id", "day", F.lit(0).alias("views"), F.lit(1).alias("cart_adds"),
-                     F.lit(0).cast("long").alias("units"), zero_money.alias("revenue")))
+    # Views and cart keys come from one pass over sessions: both arrays become
+    # (product, view, cart) entries of one generated array.
+    entry = "array<struct<product_id:string,views:int,cart_adds:int>>"
+    viewed = F.transform(F.filter("viewed_products", lambda p: p.isNotNull()),
+                         lambda p: F.struct(p.alias("product_id"), F.lit(1).alias("views"),
+                                            F.lit(0).alias("cart_adds")))
+    carted = F.transform(F.map_keys("cart_contents"),
+                         lambda p: F.struct(p.alias("product_id"), F.lit(0).alias("views"),
+                                            F.lit(1).alias("cart_adds")))
+    empty = F.array().cast(entry)
+    session_facts = (sessions.select(F.to_date("start_time").alias("day"),
+                                     F.inline(F.concat(F.coalesce(viewed, empty), F.coalesce(carted, empty))))
+                     .select("product_id", "day", "views", "cart_adds",
+                             F.lit(0).cast("long").alias("units"), zero_money.alias("revenue")))
     lines = (line_items(tx).where(F.col("product_id").isNotNull() & F.col("timestamp").isNotNull())
              .select("product_id", F.to_date("timestamp").alias("day"), F.lit(0).alias("views"),
                      F.lit(0).alias("cart_adds"), F.coalesce("quantity", F.lit(0)).cast("long").alias("units"),
                      F.coalesce("subtotal", zero_money).cast(MONEY_SUM).alias("revenue")))
-    facts = views.unionByName(carts).unionByName(lines)
+    facts = session_facts.unionByName(lines)
     return (facts.groupBy("product_id", "day")
             .agg(F.sum("views").cast("long").alias("views"), F.sum("cart_adds").cast("long").alias("cart_adds"),
                  F.sum("units").cast("long").alias("units"), money_sum("revenue").alias("revenue"))
