@@ -44,7 +44,7 @@ def test_users_with_orders_embeds_every_order(spark, tables_dir):
 
 
 def brute_force_allocation(lines, stock):
-    """Sequential reference: lines are (ts, txn, pos, product, qty)."""
+    """Sequential brute force: lines are (ts, txn, pos, product, qty)."""
     remaining = dict(stock)
     out = []
     for ts, txn, pos, product, qty in sorted(
