@@ -93,3 +93,9 @@ def revenue_concentration(spark: SparkSession, tables_dir: str, buckets: int = 1
 def spend_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate spend percentiles."""
     return customers.spend_percentiles(ShopTables(spark, tables_dir).transactions)
+
+
+def repeat_purchase_rate(spark: SparkSession, tables_dir: str, window_days: int = 30) -> DataFrame:
+    """Share of buyers ordering again within a window of their first order, per registration cohort."""
+    t = ShopTables(spark, tables_dir)
+    return customers.repeat_purchase_rate(t.transactions, t.users, window_days)

@@ -90,6 +90,9 @@ def test_customer_reports(shop):
         ("u3", D("1350")), ("u2", D("500")), ("u9", D("315")), ("u1", D("100"))]
     assert [(r.segment, r.avg_spend) for r in customers.segment_summary(tx).collect()] == [
         ("Low", 100.0), ("Medium", 407.5), ("High", None), ("Very High", 1350.0)]
+    repeat = [(r.reg_year, r.reg_month, r.buyers, r.repeat_buyers, r.repeat_rate)
+              for r in customers.repeat_purchase_rate(tx, shop["users"]).collect()]
+    assert repeat == [(2025, 1, 2, 1, 0.5), (2025, 2, 1, 0, 0.0)]
     clv = _map(customers.customer_lifetime_value(shop["users"], shop["sessions"], tx), "user_id", "clv")
     assert clv == {"u1": 540.74, "u2": 2940.28, "u3": 5475.0, "u4": 0.0}
 
