@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
-ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
 
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -42,10 +39,17 @@ def floor_seconds_between(start: str | Column, end: str | Column) -> Column:
 
 
 def iso_text(ts: str | Column) -> Column:
-    """ISO text ``YYYY-MM-DDTHH:MM:SS``, with ``.ffffff`` only when the microseconds are not zero."""
+    """ISO text ``YYYY-MM-DDTHH:MM:SS``, with ``.ffffff`` only when the microseconds are not zero.
+
+    Built from the stored calendar fields, so no time-zone conversion is
+    involved whatever the session zone.
+    """
     t = col_of(ts)
-    has_fraction = F.date_format(t, "SSSSSS") != F.lit("000000")
-    return F.when(has_fraction, F.date_format(t, ISO_MICROS)).otherwise(F.date_format(t, ISO_SECONDS))
+    micros = (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long") % 1_000_000
+    whole = F.format_string("%04d-%02d-%02dT%02d:%02d:%02d", F.year(t), F.month(t), F.dayofmonth(t),
+                            F.hour(t), F.minute(t), F.second(t))
+    return F.when(t.isNull(), F.lit(None).cast("string")).when(
+        micros != 0, F.concat(whole, F.format_string(".%06d", micros))).otherwise(whole)
 
 
 # ISO date and time as received in feeds: a date, 'T' or one space, a time and
