@@ -20,6 +20,12 @@ def week_ending(ts: str | Column) -> Column:
     return F.next_day(F.date_sub(day, 1), "Sun")
 
 
+def hour_start(ts: str | Column) -> Column:
+    """The stored time truncated to its hour, as TIMESTAMP_NTZ (no zone conversion)."""
+    t = col_of(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def epoch_seconds(ts: str | Column) -> Column:
     """Whole seconds since 1970-01-01T00:00:00, rounded down."""
     t = col_of(ts)

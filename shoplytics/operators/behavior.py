@@ -203,7 +203,7 @@ def product_daily_metrics(sessions: DataFrame, tx: DataFrame) -> DataFrame:
     return (facts.groupBy("product_id", "day")
             .agg(F.sum("views").cast("long").alias("views"), F.sum("cart_adds").cast("long").alias("cart_adds"),
                  F.sum("units").cast("long").alias("units"), money_sum("revenue").alias("revenue"))
-            .select(F.concat_ws("#", "product_id", F.date_format("day", "yyyy-MM-dd")).alias("row_key"),
+            .select(F.concat_ws("#", "product_id", F.col("day").cast("string")).alias("row_key"),
                     "product_id", "day", "views", "cart_adds", "units", "revenue"))
 
 
