@@ -32,34 +32,35 @@ def _by_source(edges: DataFrame) -> DataFrame:
     return edges.repartition(n, "src").checkpoint()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id reachable from it.
 
     ``edges`` has columns ``src`` and ``dst`` and must hold both directions
-    of each undirected edge.  Each round takes the minimum label over a
-    node's neighbours and then jumps to the label's own label (pointer
-    jumping), which shortens chains so the number of rounds grows with the
-    logarithm of the component diameter rather than the diameter itself.
-    Returns ``node``, ``component``.
+    of each undirected edge.  Each round takes the smallest label among a
+    node's neighbours, passes it on to the node that the old label names (so
+    a whole labelled group moves at once), and then jumps to the label's own
+    label.  Long chains therefore settle in a few rounds, not one per link.
+    Labels only ever fall, and the loop ends with the first round that
+    changes none.  Returns ``node``, ``component``.
     """
     work_root(edges.sparkSession)
     links = _by_source(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     labels = links.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         neighbour_min = (links.join(labels.withColumnRenamed("node", "src"), "src")
                          .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("m")))
-        stepped = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("m", "label")).alias("label"))
+        seen = labels.join(neighbour_min, "node", "left").select(
+            "node", "label", F.least("label", F.coalesce("m", "label")).alias("m"))
+        passed_on = seen.groupBy(F.col("label").alias("node")).agg(F.min("m").alias("group_m"))
+        stepped = seen.join(passed_on, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("m", F.coalesce("group_m", "m")).alias("label")).checkpoint()
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("parent"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("parent", "label")).alias("label"))
-                  .checkpoint())
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        jumped = (stepped.join(parent, "label")
+                  .select("node", "old", F.least("label", "parent").alias("label")).checkpoint())
+        settled = jumped.where(F.col("label") != F.col("old")).isEmpty()
+        labels = jumped.select("node", "label")
+        if settled:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def copurchase_product_groups(tx: DataFrame, min_count: int = 3) -> DataFrame:

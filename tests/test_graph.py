@@ -46,6 +46,18 @@ def test_components_on_a_chain(spark):
     assert all(got[f"n{i:03d}"] == "n000" for i in range(n + 1)) and got["x2"] == "x1"
 
 
+def test_components_on_a_chain_whose_ids_run_against_it(spark, monkeypatch):
+    # 0, 299, 298, ..., 1: the smallest id meets the next smallest at the far end, the slow case for label passing.
+    order = [0, *range(299, 0, -1)]
+    rows = list(zip(order, order[1:]))
+    frame, rounds = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a: rounds.append(1) or checkpoint(self, *a))
+    edges = spark.createDataFrame(rows + [(b, a) for a, b in rows], "src long, dst long")
+    assert {r.component for r in graph.connected_components(edges).collect()} == {0}
+    assert len(rounds) < 2 + 2 * 15
+
+
 def test_pagerank_matches_power_iteration(spark, tiny_dir):
     pairs = _pairs(tiny_dir)
     nodes = sorted({a for a, _, _ in pairs} | {b for _, b, _ in pairs})
