@@ -1,0 +1,18 @@
+"""Intermediate tables in the session's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from shoplytics.session import new_run_dir
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder, in a folder of its own, and read it back.
+
+    Later steps start from the stored rows, so a lost executor costs no more
+    than the step it was working on.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
