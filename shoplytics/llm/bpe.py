@@ -17,6 +17,8 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
+import unicodedata
 from functools import lru_cache
 
 import ahocorasick
@@ -31,12 +33,23 @@ from tokenizers import Tokenizer
 from shoplytics.sources.tables import read_table
 
 # Words kept per task process; the cache starts anew beyond that.
-CACHED_WORDS = 200_000
-END = ""
+CACHED_WORDS = 400_000
+END = "\ue000"
 # Python's white space that the tokenizer's \s does not match.
 OTHER_CONTROLS = re.compile("[\x1c-\x1f]")
 SPACES = re.compile("[\t-\r ]+")
 
+# Words of Latin text (up to U+017F) are split here; all others by the tokenizer's own, slower rules.
+_LATIN = [chr(c) for c in range(0x180) if not chr(c).isspace()]
+_LETTERS = "".join(c for c in _LATIN if unicodedata.category(c)[0] == "L")
+_NUMBERS = "".join(c for c in _LATIN if unicodedata.category(c)[0] == "N")
+LATIN_TEXT = re.compile("[!-~\xa1-\u017f]*")
+LATIN_WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^\\s{_LETTERS}{_NUMBERS}]+")
+LATIN_RULE = json.dumps("'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+")
+# Byte-level vocabularies write bytes without a printable character as characters from U+0100 on.
+_SHOWN = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_NAMES = {b: 0x100 + k for k, b in enumerate(b for b in range(256) if b not in _SHOWN)}
+
 
 class WordEncoder:
     """Exact byte-pair encoding with the vocabulary, merges and special tokens of a tokenizer file's text."""
@@ -46,6 +59,8 @@ class WordEncoder:
         model = parsed["model"]
         self.suffix = model["end_of_word_suffix"]
         self.rules = Tokenizer.from_str(text)
+        # The short way holds for this word pattern only.
+        self.latin = LATIN_RULE in json.dumps(parsed["pre_tokenizer"])
         vocab = model["vocab"]
         self.merge_rank, self.parts, self.rank = {}, {}, dict.fromkeys(vocab.values(), -1)
         for rank, pair in enumerate(model["merges"]):
@@ -58,7 +73,8 @@ class WordEncoder:
         self.strings |= {i: s for s, i in self.special.items()}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.follows: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {}
+        self.words: dict[str, list[int]] = {}
         self.lengths: dict[int, int] = {}
         self.automaton = ahocorasick.Automaton()
         for string, i in vocab.items():
@@ -126,19 +142,31 @@ class WordEncoder:
             if part in self.special:
                 ids.append(self.special[part])
             elif part:
-                for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(part)):
-                    ids += self.encode_word(word)
-        return np.array(ids, "<i4").tobytes()
+                for word in self._split(part):
+                    known = self.words.get(word)
+                    if known is None:
+                        known = self.encode_word(word)
+                        if len(word) < 100:
+                            self.words[word] = known
+                    ids += known
+        return struct.pack(f"<{len(ids)}i", *ids)
+
+    def _split(self, part: str) -> list[str]:
+        """The normalized words of a stretch without spaces, each byte named by one character."""
+        if self.latin and part.isascii() and part.isprintable():
+            return LATIN_WORDS.findall(part.lower())
+        if self.latin and LATIN_TEXT.fullmatch(part):
+            return [w.encode().decode("latin-1").translate(BYTE_NAMES) for w in LATIN_WORDS.findall(part.lower())]
+        return [w for w, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(part))]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian 32-bit integers; none for a null or blank text."""
         text = text or ""
         chunks = SPACES.split(text) if OTHER_CONTROLS.search(text) else text.split()
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        if len(self.follows) > 4 * CACHED_WORDS:
-            self.follows.clear()
-        words, found = self.words, []
+        for cache in (self.chunks, self.words, self.follows):
+            if len(cache) > CACHED_WORDS:
+                cache.clear()
+        words, found = self.chunks, []
         for chunk in chunks:
             ids = words.get(chunk)
             if ids is None:
