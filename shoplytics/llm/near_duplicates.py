@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from shoplytics.llm.words import mix, shingle_set
 from shoplytics.operators.graph import connected_components
@@ -40,6 +40,11 @@ ROWS = 2
 SMALL = 5
 # Rows of a bucket that one window holds; larger buckets are split.
 SPLIT = 5000
+# Large buckets take turns: each pass deals one in so many.
+TURNS = 3
+# Half keys that a pair must share to be looked at closely. A pair at 75% shares 13 of 24 on average,
+# and fewer than 5 with a chance of 1 in 15,000.
+MIN_SHARED = 5
 
 _seeds = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -72,9 +77,17 @@ def _signature(texts: pa.Array) -> pa.Array:
                                      ("halves", pa.list_(pa.int64()))]))
 
 
-@F.arrow_udf(ArrayType(LongType()))
+@F.arrow_udf(BinaryType())
 def _shingles(texts: pa.Array) -> pa.Array:
-    return pa.array([shingle_set(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
+    """The whole set as sorted 40-bit hashes: a pair of 500-shingle texts has one chance match in 4 million."""
+    return pa.array([(shingle_set(t.as_py()) >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+                     for t in texts], pa.binary())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return wide.view(np.uint64).ravel()
 
 
 def _overlapping(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +95,7 @@ def _overlapping(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for x, y in zip(batch["x_set"], batch["y_set"]):
-            x, y = x.values.to_numpy(), y.values.to_numpy()
+            x, y = _unpacked(x.as_py()), _unpacked(y.as_py())
             shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
             keep.append(100 * shared >= 75 * (len(x) + len(y) - shared))
         yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
@@ -114,24 +127,30 @@ def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
     order = "OVER (PARTITION BY bucket, part ORDER BY turn, rep)"
     near = [f"lag(me, {k}) {order}" for k in range(1, SMALL)]
     others = F.expr(f"IF(size <= {SMALL}, array({', '.join(near)}), array({near[0]}, first(me) {order}))")
-    return (parts.select("rep", "component", others.alias("others"))
+    dealt = (F.col("size") <= SMALL) | (F.pmod("bucket", F.lit(TURNS)) == turn % TURNS)
+    return (parts.where(dealt).select("rep", "component", others.alias("others"))
             .select("rep", "component", F.explode("others").alias("other"))
             .where("component != other.component")
             .select(F.least("rep", "other.rep").alias("x"), F.greatest("rep", "other.rep").alias("y")).distinct())
 
 
-def _groups(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+def _groups(buckets: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     """``rep``, ``component`` of all linked classes; passes go on until one links no more groups."""
     left = buckets.withColumn("component", F.col("rep"))
-    links = groups = None
+    halves = classes.select("rep", "halves")
+    groups = None
     turn = 0
     while True:
-        new = (_candidates(left, turn).join(sets.toDF("x", "x_set"), "x").join(sets.toDF("y", "y_set"), "y")
+        close = (_candidates(left, turn).join(halves.toDF("x", "x_halves"), "x").join(halves.toDF("y", "y_halves"), "y")
+                 .where(F.size(F.array_intersect("x_halves", "y_halves")) >= MIN_SHARED).select("x", "y"))
+        new = (close.join(sets.toDF("x", "x_set"), "x").join(sets.toDF("y", "y_set"), "y")
                .mapInArrow(_overlapping, "x bigint, y bigint").checkpoint())
         if groups is not None and new.isEmpty():
             return groups
-        links = new if links is None else links.unionByName(new)
-        groups = connected_components(links.union(links.select("y", "x")).toDF("src", "dst")).toDF("rep", "component")
+        # Earlier links live on as one link from each class to its group.
+        links = new if groups is None else new.union(groups)
+        groups = connected_components(links.union(links.select(*links.columns[::-1])).toDF("src", "dst")) \
+            .toDF("rep", "component")
         large = (buckets.where(F.col("size") > SMALL).join(groups, "rep", "left")
                  .withColumn("component", F.coalesce("component", "rep")))
         several = (large.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
@@ -154,13 +173,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _signature("text").alias("s"))
               .select("doc_id", "s.*").checkpoint())
     classes = (signed.where("n > 0 AND doc_id IS NOT NULL").groupBy("a", "b", "n")
-               .agg(F.min("doc_id").alias("rep"), F.any_value("halves").alias("halves")))
+               .agg(F.min("doc_id").alias("rep"), F.any_value("halves").alias("halves")).checkpoint())
     buckets = _buckets(classes).checkpoint()
     members = buckets.select(F.col("rep").alias("doc_id")).distinct()
     sets = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(members, "doc_id", "left_semi")
             .groupBy("doc_id").agg(F.max("text").alias("text"))
             .select("doc_id", _shingles("text").alias("shingles")).checkpoint())
-    named = classes.select("a", "b", "rep").join(_groups(buckets, sets), "rep", "left") \
+    named = classes.select("a", "b", "rep").join(_groups(buckets, classes, sets), "rep", "left") \
         .select("a", "b", F.coalesce("component", "rep").alias("component"))
     return (signed.select("doc_id", "n", "a", "b").join(named, ["a", "b"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
