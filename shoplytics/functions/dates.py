@@ -60,7 +60,7 @@ def iso_text(ts: str | Column) -> Column:
 
 # ISO date and time as received in feeds: a date, 'T' or one space, a time and
 # an optional fraction of 1 to 6 digits.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def parse_iso_timestamp(text: str | Column) -> Column:

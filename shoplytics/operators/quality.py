@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.dates import floor_seconds_between
 from shoplytics.functions.money import MONEY_SUM
-from shoplytics.sources.tables import spread
 
 VALID_STATUSES = ("converted", "abandoned", "browsed")
 ROW_TAG = "_row"
 
 
 def tag_rows(df: DataFrame) -> DataFrame:
-    """Give each row an id, taken where the rows are read, then spread narrow inputs."""
-    return spread(df.withColumn(ROW_TAG, F.monotonically_increasing_id()))
+    """Give each row an id, taken where the rows are read."""
+    return df.withColumn(ROW_TAG, F.monotonically_increasing_id())
 
 
 def flag_unknown_refs(tagged: DataFrame, refs: Column, known_ids: DataFrame, flag: str) -> DataFrame:

@@ -41,21 +41,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrow input over the cluster before expensive per-row work.
-
-    A table stored as a few large unsplittable row groups scans as only a few
-    tasks, and everything before the first shuffle would run in them.  When
-    the scan has fewer partitions than the cluster's default parallelism the
-    rows are redistributed round-robin; a large table already scans as many
-    partitions and is returned unchanged (no extra shuffle).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 class ShopTables:
     """The cleaned tables of one tables folder, read lazily by name."""
 

@@ -1,6 +1,6 @@
 """Per-batch late-data handling with an explicit event-time watermark.
 
-Input arrives in chunks (one file per chunk, in chunk order).  After chunk c
+Input arrives in chunks, in chunk order; a chunk may have several files and span micro-batches.  After chunk c
 the watermark is the greatest event time seen in chunks up to c minus the
 allowed lateness; a row of chunk c is late when its event time is earlier
 than the watermark after chunk c-1.  Late rows go to a late-data table; the
@@ -46,7 +46,7 @@ def applied_batches(spark, root: str) -> list[int]:
 
 def read_watermark(spark, root: str, batch_id: int) -> dict:
     data = json.loads(files.read_text(spark, _meta_file(root, batch_id)))
-    return {k: (datetime.datetime.fromisoformat(v) if v else None) for k, v in data.items()}
+    return {k: v if k == "chunk" else (datetime.datetime.fromisoformat(v) if v else None) for k, v in data.items()}
 
 
 def fold_batch(batch: DataFrame, batch_id: int, root: str, event_time: str, lateness: datetime.timedelta,
@@ -63,14 +63,17 @@ def fold_batch(batch: DataFrame, batch_id: int, root: str, event_time: str, late
         return
     earlier = [b for b in done if b < batch_id]
     prev = earlier[-1] if earlier else None
-    prev_max = read_watermark(spark, root, prev)["max_event"] if prev is not None else None
+    before = read_watermark(spark, root, prev) if prev is not None else {}
+    prev_max = before.get("max_event")
     rows = batch.withColumn("_chunk", chunk if chunk is not None else F.lit(0)).persist()
     try:
         maxima = sorted(((r[0], r[1]) for r in rows.groupBy("_chunk").agg(F.max(event_time)).collect()),
                         key=lambda r: (r[0] is None, r[0]))
         running, cutoffs = prev_max, []
         for value, chunk_max in maxima:
-            cutoffs.append((value, running - lateness if running is not None else None))
+            # A chunk that began in the batch before keeps the cutoff it began with.
+            continued = chunk is not None and not cutoffs and before.get("chunk") == str(value)
+            cutoffs.append((value, before["cut"] if continued else running - lateness if running is not None else None))
             if chunk_max is not None:
                 running = chunk_max if running is None else max(running, chunk_max)
         cut = spark.createDataFrame(cutoffs, StructType([rows.schema["_chunk"], StructField("_cut", TimestampNTZType())]))
@@ -85,7 +88,9 @@ def fold_batch(batch: DataFrame, batch_id: int, root: str, event_time: str, late
         rows.unpersist()
     new_wm = running - lateness if running is not None else None
     files.write_text(spark, _meta_file(root, batch_id), json.dumps(
-        {"max_event": running.isoformat() if running else None, "watermark": new_wm.isoformat() if new_wm else None}))
+        {"max_event": running.isoformat() if running else None, "watermark": new_wm.isoformat() if new_wm else None,
+         "chunk": str(cutoffs[-1][0]) if cutoffs else before.get("chunk"),
+         "cut": (c := cutoffs[-1][1] if cutoffs else before.get("cut")) and c.isoformat()}))
 
 
 def late_rows(spark, root: str, schema: str) -> DataFrame:
