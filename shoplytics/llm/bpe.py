@@ -74,7 +74,7 @@ class WordEncoder:
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.follows: dict[tuple[int, int], bool] = {}
         self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
         self.lengths: dict[int, int] = {}
         self.automaton = ahocorasick.Automaton()
         for string, i in vocab.items():
@@ -137,19 +137,20 @@ class WordEncoder:
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Ids, as 32-bit integers, of a stretch of text without spaces."""
-        ids = []
+        found = []
         for part in self.specials.split(chunk) if self.specials else [chunk]:
             if part in self.special:
-                ids.append(self.special[part])
+                found.append(struct.pack("<i", self.special[part]))
             elif part:
                 for word in self._split(part):
                     known = self.words.get(word)
                     if known is None:
-                        known = self.encode_word(word)
+                        ids = self.encode_word(word)
+                        known = struct.pack(f"<{len(ids)}i", *ids)
                         if len(word) < 100:
                             self.words[word] = known
-                    ids += known
-        return struct.pack(f"<{len(ids)}i", *ids)
+                    found.append(known)
+        return b"".join(found)
 
     def _split(self, part: str) -> list[str]:
         """The normalized words of a stretch without spaces, each byte named by one character."""
