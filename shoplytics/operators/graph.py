@@ -7,14 +7,15 @@ checkpoint folder, which cuts the lineage so a lost executor recomputes one
 round, not the whole loop.  Only one convergence number per round reaches the
 driver.
 
-The page-journey chain has one state per page type, so its long-run shares
-are computed from the aggregated transition matrix (page types squared
-entries, size-checked) with NumPy on the driver.
+The page-journey chain is a table of transition probabilities.  Joining it with
+itself doubles the number of steps it stands for, so its long-run shares take a
+few rounds, however slowly visitors move between parts of the shop.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +81,7 @@ def copurchase_product_groups(tx: DataFrame, min_count: int = 3) -> DataFrame:
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7,
-                      max_rounds: int = 1000, check_every: int = 4) -> DataFrame:
+                      check_every: int = 4) -> DataFrame:
     """PageRank over a weighted directed graph where every node has an outgoing edge.
 
     rank(b) = (1 - d) / N + d x sum_a rank(a) x w(a, b) / W(a).  Iteration
@@ -88,7 +89,9 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
     distribution without teleport on a symmetric graph).  Every
     ``check_every`` rounds the ranks are checkpointed and the change of the
     last round is measured; iteration stops once that change bounds the
-    remaining error below ``rel_tol`` of the smallest possible rank.
+    remaining error below ``rel_tol`` of the smallest possible rank.  Every
+    round shrinks the error by ``damping`` at least, so the number of rounds
+    that is always enough is known from the start.
     ``edges``: ``src``, ``dst``, ``weight``.  Returns ``node``, ``rank``.
     """
     spark = edges.sparkSession
@@ -113,16 +116,17 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
         return nodes.join(flow, "node", "left").select(
             "node", (F.lit((1 - damping) / n) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
 
-    for done in range(0, max_rounds, check_every):
+    enough = math.ceil(math.log(rel_tol * (1 - damping) / (2 * n)) / math.log(damping))
+    for _ in range(0, enough, check_every):
         for _ in range(check_every - 1):
             rank = step(rank)
         before = rank.checkpoint()
         rank = step(before).checkpoint()
         change = rank.join(before.withColumnRenamed("rank", "old"), "node") \
             .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        if change is None or change <= tolerance:
-            return rank
-    raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
+        if change <= tolerance:
+            break
+    return rank
 
 
 def product_rank_copurchase(tx: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -133,66 +137,51 @@ def product_rank_copurchase(tx: DataFrame, damping: float = 0.85) -> DataFrame:
             .select(F.col("node").alias("product_id"), "rank").orderBy(F.desc("rank"), "product_id"))
 
 
-MAX_PAGE_TYPES = 10_000
-
+def long_run_shares(entry: DataFrame, moves: DataFrame) -> DataFrame:
+    """Average share of time a Markov chain spends in each state, from an entry distribution.
 
-def long_run_shares(entry: dict, moves: dict) -> dict:
-    """Cesaro-average state shares of a Markov chain from an entry distribution.
-
-    ``moves[a][b]`` is the probability of stepping from a to b; a state with
-    no outgoing row keeps its share.  The average of p P^t over t = 1..T
-    converges for every chain (periodic ones included) to p P*, where P* is
-    the limit of the lazy chain ((I + P) / 2)^t; that limit is reached by
-    repeated squaring.
+    ``entry`` has ``state`` and ``p``, ``moves`` has ``src``, ``dst`` and ``p``; a state
+    with no outgoing row keeps its share.  Returns ``state``, ``share``.  The
+    average over all steps exists for every chain, periodic ones included, and
+    is the limit of the lazy chain, which stays put half of the time.  Each
+    round squares the lazy chain's step; the loop ends when that no longer
+    changes the shares.
     """
-    states = sorted(set(entry) | set(moves) | {b for row in moves.values() for b in row}, key=str)
-    index = {s: i for i, s in enumerate(states)}
-    k = len(states)
-    p = np.zeros((k, k))
-    for a in states:
-        row = moves.get(a)
-        if row:
-            for b, prob in row.items():
-                p[index[a], index[b]] += prob
-        else:
-            p[index[a], index[a]] = 1.0
-    lazy = (np.eye(k) + p) / 2
-    for _ in range(64):
-        lazy = lazy @ lazy
-        lazy /= lazy.sum(axis=1, keepdims=True)
-    start = np.zeros(k)
-    for s, prob in entry.items():
-        start[index[s]] += prob
-    shares = start @ lazy
-    return {s: float(shares[index[s]]) for s in states}
+    work_root(moves.sparkSession)
+    states = (entry.select("state").union(moves.select("src")).union(moves.select("dst"))).distinct()
+    ends = states.join(moves.select(F.col("src").alias("state")), "state", "left_anti")
+    steps = (moves.select("src", "dst", F.col("p") / 2)
+             .union(states.select("state", "state", F.lit(0.5))).union(ends.select("state", "state", F.lit(0.5)))
+             .toDF("src", "dst", "p").groupBy("src", "dst").agg(F.sum("p").alias("p")).checkpoint())
+    shares = entry.select("state", F.col("p").alias("share"))
+    while True:
+        before = shares
+        shares = (entry.select(F.col("state").alias("src"), F.col("p").alias("start")).join(steps, "src")
+                  .groupBy(F.col("dst").alias("state")).agg(F.sum(F.col("start") * F.col("p")).alias("share"))
+                  .checkpoint())
+        change = (shares.join(before.withColumnRenamed("share", "old"), "state", "left")
+                  .agg(F.max(F.abs(F.col("share") - F.coalesce("old", F.lit(0.0))))).first()[0])
+        if change is None or change <= 1e-13:
+            return shares
+        twice = (steps.toDF("src", "via", "p").join(steps.toDF("via", "dst", "q"), "via")
+                 .groupBy("src", "dst").agg(F.sum(F.col("p") * F.col("q")).alias("p")))
+        # Rounding errors would double with every round if the rows did not add up to 1 again.
+        total = twice.groupBy("src").agg(F.sum("p").alias("total"))
+        steps = twice.join(total, "src").select("src", "dst", (F.col("p") / F.col("total")).alias("p")).checkpoint()
 
 
 def page_journey_steady_state(sessions: DataFrame) -> DataFrame:
     """Long-run share of page types implied by the measured page transitions.
 
-    Transition counts are aggregated on Spark; the resulting matrix has one
-    row per page type (checked against ``MAX_PAGE_TYPES``) and is solved on
-    the driver.
+    Pages are wrapped in an array while they are states, so that a missing page type joins itself.
     """
-    spark = sessions.sparkSession
-    rows = page_transitions(sessions).select("from_page", "to_page", "probability").persist()
-    try:
-        pages = (rows.select(F.col("from_page").alias("p")).unionByName(rows.select(F.col("to_page").alias("p")))
-                 .distinct().count())
-        if pages > MAX_PAGE_TYPES:
-            raise ValueError(f"{pages} page types is too many for a dense transition matrix")
-        collected = rows.collect()
-    finally:
-        rows.unpersist()
-    entry, moves = {}, {}
-    for r in collected:
-        if r.from_page is None:
-            entry[r.to_page] = entry.get(r.to_page, 0.0) + r.probability
-        else:
-            moves.setdefault(r.from_page, {})[r.to_page] = r.probability
-    shares = long_run_shares(entry, moves)
-    return spark.createDataFrame([(s, v) for s, v in shares.items() if s is not None],
-                                 "page_type string, share double").orderBy("page_type")
+    work_root(sessions.sparkSession)
+    rows = page_transitions(sessions).select("from_page", "to_page", "probability").checkpoint()
+    entry = rows.where("from_page IS NULL").select(F.array("to_page").alias("state"), F.col("probability").alias("p"))
+    moves = rows.where("from_page IS NOT NULL").select(
+        F.array("from_page").alias("src"), F.array("to_page").alias("dst"), F.col("probability").alias("p"))
+    return (long_run_shares(entry, moves).select(F.col("state")[0].alias("page_type"), "share")
+            .where("page_type IS NOT NULL").orderBy("page_type"))
 
 
 CO_PURCHASE_EDGES_SQL = """

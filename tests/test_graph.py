@@ -75,13 +75,22 @@ def test_pagerank_matches_power_iteration(spark, tiny_dir):
     assert max(abs(got[x] - r[idx[x]]) / r[idx[x]] for x in nodes) < 1e-6
 
 
-def test_long_run_shares_of_a_periodic_chain():
+def _shares(spark, entry, moves):
+    found = graph.long_run_shares(spark.createDataFrame(entry, "state string, p double"),
+                                  spark.createDataFrame(moves, "src string, dst string, p double"))
+    return {r.state: r.share for r in found.collect()}
+
+
+def test_long_run_shares_of_special_chains(spark):
     # Two pages that always alternate: the plain power never settles, the average is one half each.
-    shares = graph.long_run_shares({"a": 1.0}, {"a": {"b": 1.0}, "b": {"a": 1.0}})
+    shares = _shares(spark, [("a", 1.0)], [("a", "b", 1.0), ("b", "a", 1.0)])
     assert abs(shares["a"] - 0.5) < 1e-12 and abs(shares["b"] - 0.5) < 1e-12
     # An absorbing page keeps its share.
-    shares = graph.long_run_shares({"a": 1.0}, {"a": {"a": 0.5, "c": 0.5}})
+    shares = _shares(spark, [("a", 1.0)], [("a", "a", 0.5), ("a", "c", 0.5)])
     assert abs(shares["c"] - 1.0) < 1e-9
+    # Two pages that visitors hardly ever leave: the shares follow from the rates of leaving, 1 to 3.
+    shares = _shares(spark, [("a", 1.0)], [("a", "a", 1 - 1e-6), ("a", "b", 1e-6), ("b", "b", 1 - 3e-6), ("b", "a", 3e-6)])
+    assert abs(shares["a"] - 0.75) < 1e-6 and abs(shares["b"] - 0.25) < 1e-6
 
 
 def test_page_steady_state_matches_cesaro_average(spark, tables_dir):
