@@ -11,12 +11,14 @@ or more of their union; linked documents form groups.
    collection: ``BANDS**2`` tables from ``2 * BANDS`` half keys.  Half keys that
    only one class has are dropped first, as no pair with them can meet.
 3. Classes with equal table keys are candidates.  Within a key's bucket, which may
-   hold a large part of all documents, classes are paired with a few others in an
-   order that every table shuffles anew.  Buckets that still span several
+   hold a large part of all documents, a class is paired with a few others: those
+   next to it when the bucket is sorted by the bits of a 128-bit sketch, from another bit
+   on in every table.  Pairs with too different sketches are left out.
+4. Candidates are confirmed on their whole shingle sets: first the most alike one of each class,
+   then all whose classes are not yet in one group.  Buckets that still span several
    groups are dealt again until a pass finds no new link.
-4. Candidates are confirmed on their whole shingle sets.
 
-Chance of missing a pair at exactly 75%: 1 in 10,000; at 80%: 1 in 200,000.
+Chance that a pair at exactly 75% shares no table or has too different sketches: about 1 in 6,000.
 """
 
 from __future__ import annotations
@@ -34,31 +36,28 @@ from shoplytics.operators.graph import connected_components
 from shoplytics.session import work_root
 from shoplytics.sources.tables import read_table
 
-BANDS = 12
-ROWS = 2
+BANDS = 7
 # Buckets up to this size have all their pairs compared at once; larger ones are dealt in passes.
 SMALL = 5
 # Rows of a bucket that one window holds; larger buckets are split.
 SPLIT = 5000
-# Large buckets take turns: each pass deals one in so many.
-TURNS = 3
-# Half keys that a pair must share to be looked at closely. A pair at 75% shares 13 of 24 on average,
-# and fewer than 5 with a chance of 1 in 15,000.
-MIN_SHARED = 5
+# Bits that the sketches of a pair may differ in. At 75%, 16 of 128 do on average, and more than 32
+# with a chance of 1 in 20,000.
+MAX_APART = 32
 
-_seeds = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+_seeds = mix(np.arange(1, 129, dtype=np.uint64)) | np.uint64(1)
 
-SIGNATURE = StructType().add("n", LongType()).add("a", LongType()).add("b", LongType()).add(
-    "halves", ArrayType(LongType()))
+SIGNATURE = (StructType().add("n", LongType()).add("a", LongType()).add("b", LongType())
+             .add("halves", ArrayType(LongType())).add("s1", LongType()).add("s2", LongType()))
 
 
-def half_keys(shingles: np.ndarray) -> np.ndarray:
-    """``2 * BANDS`` half keys, each made from the MinHash values of ``ROWS`` hash functions."""
-    least = np.array([mix(shingles * seed).min() for seed in _seeds]).reshape(2 * BANDS, ROWS)
-    key = np.arange(2 * BANDS, dtype=np.uint64)
-    for k in range(ROWS):
-        key = mix(key * np.uint64(31) + least[:, k])
-    return key
+def half_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``2 * BANDS`` half keys, each a MinHash value with its place, and a sketch: one bit of each of 128 values."""
+    least = np.full(len(_seeds), np.iinfo(np.uint64).max)
+    for part in range(0, len(shingles), 2000):
+        np.minimum(least, (_seeds[:, None] * shingles[part:part + 2000]).min(axis=1), out=least)
+    mixed = mix(least + np.arange(len(least), dtype=np.uint64))
+    return mixed[:2 * BANDS].view(np.int64), np.packbits((mixed & np.uint64(1)).astype(np.uint8)).view(np.int64)
 
 
 @F.arrow_udf(SIGNATURE)
@@ -69,12 +68,13 @@ def _signature(texts: pa.Array) -> pa.Array:
         if len(s):
             places = np.arange(1, len(s) + 1, dtype=np.uint64)
             a, b = np.bitwise_xor.reduce(mix(s ^ mix(places))), (mix(s + places) * places).sum(dtype=np.uint64)
-            rows.append({"n": len(s), "a": a.astype(np.int64), "b": b.astype(np.int64),
-                         "halves": half_keys(s).view(np.int64)})
+            halves, sketch = half_keys(s)
+            rows.append({"n": len(s), "a": a.astype(np.int64), "b": b.astype(np.int64), "halves": halves,
+                         "s1": sketch[0], "s2": sketch[1]})
         else:
-            rows.append({"n": 0, "a": None, "b": None, "halves": None})
+            rows.append({"n": 0})
     return pa.array(rows, pa.struct([("n", pa.int64()), ("a", pa.int64()), ("b", pa.int64()),
-                                     ("halves", pa.list_(pa.int64()))]))
+                                     ("halves", pa.list_(pa.int64())), ("s1", pa.int64()), ("s2", pa.int64())]))
 
 
 @F.arrow_udf(BinaryType())
@@ -102,61 +102,70 @@ def _overlapping(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """``bucket``, ``rep``: the table keys that at least two classes share."""
-    halves = classes.select("rep", F.posexplode("halves").alias("place", "half"))
+    """``bucket``, ``rep``, sketch and ``size``: the table keys that at least two classes share."""
+    halves = classes.select("rep", "s1", "s2", F.posexplode("halves").alias("place", "half"))
     met = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
-    sides = (halves.join(met, "half").groupBy("rep")
+    sides = (halves.join(met, "half").groupBy("rep", "s1", "s2")
              .agg(F.collect_list(F.when(F.col("place") < BANDS, F.col("half"))).alias("left"),
                   F.collect_list(F.when(F.col("place") >= BANDS, F.col("half"))).alias("right")))
-    keys = (sides.select("rep", F.explode("left").alias("l"), "right")
-            .select("rep", "l", F.explode("right").alias("r"))
-            .select("rep", F.xxhash64("l", "r").alias("bucket")))
+    keys = (sides.select("rep", "s1", "s2", F.explode("left").alias("l"), "right")
+            .select("rep", "s1", "s2", "l", F.explode("right").alias("r"))
+            .select("rep", "s1", "s2", F.xxhash64("l", "r").alias("bucket")))
     sizes = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     return keys.join(sizes, "bucket")
 
 
 def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``x < y`` of classes in different groups: all of a small bucket, a few per class of a large one.
+    """Pairs ``x < y`` of classes in different groups, and how many bits their sketches are ``apart``.
 
-    A class of a large bucket meets its neighbours in a shuffled order and the
-    first class of its part of the bucket.
+    A small bucket gives all its pairs.  A class of a large one meets its neighbour in
+    the order of the sketches' bits, and the first class of its part of the bucket.
     """
-    parts = buckets.withColumns({
-        "part": F.pmod(F.xxhash64("rep", F.lit(turn)), F.ceil(F.col("size") / SPLIT)),
-        "turn": F.xxhash64("rep", "bucket", F.lit(turn)), "me": F.struct("rep", "component")})
-    order = "OVER (PARTITION BY bucket, part ORDER BY turn, rep)"
+    rotated = F.expr("shiftleft(s1, first_bit) | shiftrightunsigned(s1, 64 - first_bit)")
+    parts = (buckets.withColumn("first_bit", F.pmod(F.xxhash64("bucket", F.lit(turn)), F.lit(64)).cast("int"))
+             .select("bucket", "size", F.struct("rep", "component", "s1", "s2").alias("me"), rotated.alias("turn"),
+                     F.pmod(F.xxhash64("rep", F.lit(turn)), F.ceil(F.col("size") / SPLIT)).alias("part")))
+    order = "OVER (PARTITION BY bucket, part ORDER BY turn, me.rep)"
     near = [f"lag(me, {k}) {order}" for k in range(1, SMALL)]
     others = F.expr(f"IF(size <= {SMALL}, array({', '.join(near)}), array({near[0]}, first(me) {order}))")
-    dealt = (F.col("size") <= SMALL) | (F.pmod("bucket", F.lit(TURNS)) == turn % TURNS)
-    return (parts.where(dealt).select("rep", "component", others.alias("others"))
-            .select("rep", "component", F.explode("others").alias("other"))
-            .where("component != other.component")
-            .select(F.least("rep", "other.rep").alias("x"), F.greatest("rep", "other.rep").alias("y")).distinct())
+    return (parts.select("me", others.alias("others")).select("me", F.explode("others").alias("other"))
+            .where("me.component != other.component")
+            .select(F.least("me.rep", "other.rep").alias("x"), F.greatest("me.rep", "other.rep").alias("y"),
+                    F.expr("bit_count(me.s1 ^ other.s1) + bit_count(me.s2 ^ other.s2)").alias("apart"))
+            .where(F.col("apart") <= MAX_APART).distinct())
 
 
-def _groups(buckets: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that are linked by their whole shingle sets."""
+    return (pairs.select("x", "y").join(sets.toDF("x", "x_set"), "x").join(sets.toDF("y", "y_set"), "y")
+            .mapInArrow(_overlapping, "x bigint, y bigint").checkpoint())
+
+
+def _joined(links: DataFrame) -> DataFrame:
+    """``rep``, ``component`` of all linked classes."""
+    return (connected_components(links.union(links.select(*links.columns[::-1])).toDF("src", "dst"))
+            .toDF("rep", "component"))
+
+
+def _groups(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """``rep``, ``component`` of all linked classes; passes go on until one links no more groups."""
-    left = buckets.withColumn("component", F.col("rep"))
-    halves = classes.select("rep", "halves")
-    groups = None
+    pairs = _candidates(buckets.withColumn("component", F.col("rep")), 0).checkpoint()
+    closest = _confirmed(pairs.groupBy("y").agg(F.min_by("x", F.struct("apart", "x")).alias("x")), sets)
+    groups = _joined(closest)
+    apart = (pairs.join(groups.toDF("x", "x_group"), "x", "left").join(groups.toDF("y", "y_group"), "y", "left")
+             .where(F.coalesce("x_group", "x") != F.coalesce("y_group", "y")))
+    new = _confirmed(apart, sets)
+    large = buckets.where(F.col("size") > SMALL)
     turn = 0
-    while True:
-        close = (_candidates(left, turn).join(halves.toDF("x", "x_halves"), "x").join(halves.toDF("y", "y_halves"), "y")
-                 .where(F.size(F.array_intersect("x_halves", "y_halves")) >= MIN_SHARED).select("x", "y"))
-        new = (close.join(sets.toDF("x", "x_set"), "x").join(sets.toDF("y", "y_set"), "y")
-               .mapInArrow(_overlapping, "x bigint, y bigint").checkpoint())
-        if groups is not None and new.isEmpty():
-            return groups
+    while turn < 2 or not new.isEmpty():
         # Earlier links live on as one link from each class to its group.
-        links = new if groups is None else new.union(groups)
-        groups = connected_components(links.union(links.select(*links.columns[::-1])).toDF("src", "dst")) \
-            .toDF("rep", "component")
-        large = (buckets.where(F.col("size") > SMALL).join(groups, "rep", "left")
-                 .withColumn("component", F.coalesce("component", "rep")))
-        several = (large.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+        groups = _joined(new.union(groups))
+        named = large.join(groups, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+        several = (named.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
                    .where("least < most").select("bucket"))
-        left = large.join(several, "bucket").checkpoint()
         turn += 1
+        new = _confirmed(_candidates(named.join(several, "bucket"), turn), sets)
+    return groups
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -173,13 +182,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _signature("text").alias("s"))
               .select("doc_id", "s.*").checkpoint())
     classes = (signed.where("n > 0 AND doc_id IS NOT NULL").groupBy("a", "b", "n")
-               .agg(F.min("doc_id").alias("rep"), F.any_value("halves").alias("halves")).checkpoint())
+               .agg(F.min("doc_id").alias("rep"), *(F.any_value(k).alias(k) for k in ("halves", "s1", "s2")))
+               .checkpoint())
     buckets = _buckets(classes).checkpoint()
     members = buckets.select(F.col("rep").alias("doc_id")).distinct()
     sets = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(members, "doc_id", "left_semi")
             .groupBy("doc_id").agg(F.max("text").alias("text"))
             .select("doc_id", _shingles("text").alias("shingles")).checkpoint())
-    named = classes.select("a", "b", "rep").join(_groups(buckets, classes, sets), "rep", "left") \
+    named = classes.select("a", "b", "rep").join(_groups(buckets, sets), "rep", "left") \
         .select("a", "b", F.coalesce("component", "rep").alias("component"))
     return (signed.select("doc_id", "n", "a", "b").join(named, ["a", "b"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
