@@ -157,15 +157,17 @@ def _groups(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     new = _confirmed(apart, sets)
     large = buckets.where(F.col("size") > SMALL)
     turn = 0
-    while turn < 2 or not new.isEmpty():
-        # Earlier links live on as one link from each class to its group.
-        groups = _joined(new.union(groups))
+    while True:
+        if not new.isEmpty():
+            # Earlier links live on as one link from each class to its group.
+            groups = _joined(new.union(groups))
+        elif turn:
+            return groups
         named = large.join(groups, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
         several = (named.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
                    .where("least < most").select("bucket"))
         turn += 1
         new = _confirmed(_candidates(named.join(several, "bucket"), turn), sets)
-    return groups
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
