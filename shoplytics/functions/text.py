@@ -31,11 +31,6 @@ def row_key(*parts: str | Column, sep: str = "_") -> Column:
     return F.concat_ws(sep, *[col_of(p).cast("string") for p in parts])
 
 
-def format_id(prefix: str, number: str | Column, width: int) -> Column:
-    """Zero-padded id such as ``prod_00123`` (wider numbers are kept whole)."""
-    return F.format_string(f"{prefix}%0{width}d", col_of(number))
-
-
 def chunk_number(source_file: str | Column) -> Column:
     """The chunk number in a file name such as ``sessions_0042.json``."""
     return F.regexp_extract(col_of(source_file), r"(\d+)(?:_\d+)?\.json$", 1).try_cast("int")

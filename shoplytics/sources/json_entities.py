@@ -2,10 +2,11 @@
 
 Entity files hold one top-level JSON array each (users, categories,
 products, transactions); sessions arrive as many chunk files
-(``sessions_NNNN.json``).  Every file is read with a declared schema - never
-inferred, so a dynamic-key cart stays a map and one odd record cannot change
-a column's type - and the ISO time columns are parsed afterwards.  Arrays
-need multi-line JSON parsing and cannot be split, so very large inputs
+(``sessions_NNNN.json``).  Every record is parsed by itself with a declared
+schema - never inferred, so a dynamic-key cart stays a map and one odd record
+cannot change a column's type - and the ISO time columns are parsed afterwards.
+A record that is no JSON object or has no id is rejected alone; a file that is no valid JSON
+is rejected whole.  Arrays cannot be split, so very large inputs
 should arrive as JSON Lines (``multi_line=False``).
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.dates import parse_iso_timestamp
 from shoplytics.operators.standardize import normalize_timestamps
-from shoplytics.sources.tables import read_json
+from shoplytics.sources.feed import is_object
 
 _TEXT_TIME = "string"
 
@@ -44,13 +45,33 @@ SCHEMAS = {"users": USERS_JSON, "categories": CATEGORIES_JSON, "products": PRODU
            "transactions": TRANSACTIONS_JSON, "sessions": SESSIONS_JSON}
 
 
+def _records(spark: SparkSession, path: str, entity: str, multi_line: bool) -> DataFrame:
+    """Every record's text (``record``), its file, and its ``parsed`` fields: null where it cannot be loaded."""
+    texts = (spark.read.text(path, wholetext=multi_line).where("trim(value) != ''")
+             .select(F.col("_metadata.file_name").alias("source_file"), "value"))
+    if multi_line:
+        # A file may also hold a single object; one that is not valid JSON stays one record.
+        texts = texts.select("source_file", F.explode(F.coalesce(
+            F.when(F.col("value").rlike(r"^\s*\["), F.from_json("value", "array<string>")), F.array("value")))
+            .alias("value"))
+    key = SCHEMAS[entity].split()[0]
+    parsed = F.from_json("value", SCHEMAS[entity])
+    return texts.select("source_file", F.col("value").alias("record"),
+                        F.when(is_object(F.col("value")) & parsed[key].isNotNull(), parsed).alias("parsed"))
+
+
 def read_entity(spark: SparkSession, path: str, entity: str, multi_line: bool = True) -> DataFrame:
-    """Read one entity's JSON (a file, folder or glob) into its typed table."""
-    df = read_json(spark, path, SCHEMAS[entity], multi_line=multi_line)
-    if entity == "sessions":
-        df = df.withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
+    """Read one entity's JSON (a file, folder or glob) into its typed table, without the rejected records."""
+    df = _records(spark, path, entity, multi_line).where("parsed IS NOT NULL")
+    df = df.select("parsed.*", "source_file") if entity == "sessions" else df.select("parsed.*")
     if entity == "products":
         df = df.withColumn("price_history", F.transform(
             "price_history", lambda h: F.struct(h["price"].alias("price"),
                                                 parse_iso_timestamp(h["date"]).alias("date"))))
     return normalize_timestamps(df, TIME_COLUMNS[entity])
+
+
+def rejected_records(spark: SparkSession, path: str, entity: str, multi_line: bool = True) -> DataFrame:
+    """``entity``, ``source_file`` and ``record`` (its text) of everything that :func:`read_entity` leaves out."""
+    return (_records(spark, path, entity, multi_line).where("parsed IS NULL")
+            .select(F.lit(entity).alias("entity"), "source_file", "record"))

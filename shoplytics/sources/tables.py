@@ -1,4 +1,4 @@
-"""The shop's cleaned tables and plain file sources and sinks.
+"""The shop's cleaned tables.
 
 A tables folder holds one Parquet table per entity, named ``<name>.parquet``.
 Parquet carries its schema, so scans need no inference, and Catalyst pushes
@@ -8,7 +8,6 @@ filters and column selections into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 CATEGORIES = "shop_categories"
 PRODUCTS = "shop_products"
@@ -74,31 +73,3 @@ class ShopTables:
     @property
     def raw_feed(self) -> DataFrame:
         return self.read(RAW_FEED)
-
-
-def read_json(spark: SparkSession, path: str, schema: StructType | str,
-              multi_line: bool = False) -> DataFrame:
-    """Read JSON with a declared schema (never inferred).
-
-    ``multi_line`` reads files holding one top-level array or pretty-printed
-    objects; such files cannot be split, so JSON Lines is preferred for large
-    inputs.  A glob path reads many chunk files as one table.
-    """
-    return spark.read.schema(schema).option("multiLine", multi_line).json(path)
-
-
-def union_chunks(*frames: DataFrame) -> DataFrame:
-    """Union by column name, keeping duplicates and filling missing columns with null."""
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame, allowMissingColumns=True)
-    return result
-
-
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Replace the Parquet table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path

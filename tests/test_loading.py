@@ -54,6 +54,27 @@ def test_json_entity_files_round_trip(spark, tiny_dir):
     assert _rows(back.select(*expected.columns)) == _rows(expected)
 
 
+def test_one_bad_record_does_not_lose_its_file(spark):
+    # Made-up users; the broken records and the broken file are deliberate.
+    folder = tempfile.mkdtemp(prefix="json-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="loaded-", dir="/tmp")
+    with open(os.path.join(folder, "users.json"), "w") as fh:
+        fh.write('[{"user_id": "u1"}, 7, {"user_id": "u2", "geo_data": 5}, {"geo_data": {}}, null, {"user_id": "u3"}]')
+    for name, text in (("sessions_0001.json", '[{"session_id": "s1"}, {"session_id": }]'),
+                       ("sessions_0002.json", '[{"session_id": "s2"}]'), ("sessions_0003.json", '{"session_id": "s3"}')):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    written = ingest.load_json_tables(spark, folder, out)
+    assert sorted(r.user_id for r in spark.read.parquet(written["users"]).collect()) == ["u1", "u2", "u3"]
+    rejected = [r.record for r in spark.read.parquet(f"{out}/rejected_users.parquet").collect()]
+    assert len(rejected) == 3 and {"7", '{"geo_data": {}}'} <= {(r or "").replace(":{", ": {") for r in rejected}
+    sessions = spark.read.parquet(written["sessions"]).collect()
+    assert sorted((r.session_id, r.source_file) for r in sessions) == [
+        ("s2", "sessions_0002.json"), ("s3", "sessions_0003.json")]
+    assert [(r.source_file, r.record) for r in spark.read.parquet(f"{out}/rejected_sessions.parquet").collect()] == [
+        ("sessions_0001.json", '[{"session_id": "s1"}, {"session_id": }]')]
+
+
 def test_lookup_embeds_matches_or_unwinds(spark):
     # Made-up users and orders, with a null key on each side and an orphan order.
     left = spark.createDataFrame([("u1",), ("u2",), (None,)], "user_id string")
