@@ -102,17 +102,20 @@ def _overlapping(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """``bucket``, ``rep``, sketch and ``size``: the table keys that at least two classes share."""
+    """``bucket``, ``rep``, sketch and ``size``: the table keys that at least two classes share.
+
+    Key tables grow with the corpus, so they are merged, never gathered on the driver for a broadcast.
+    """
     halves = classes.select("rep", "s1", "s2", F.posexplode("halves").alias("place", "half"))
     met = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
-    sides = (halves.join(met, "half").groupBy("rep", "s1", "s2")
+    sides = (halves.join(met.hint("merge"), "half").groupBy("rep", "s1", "s2")
              .agg(F.collect_list(F.when(F.col("place") < BANDS, F.col("half"))).alias("left"),
                   F.collect_list(F.when(F.col("place") >= BANDS, F.col("half"))).alias("right")))
     keys = (sides.select("rep", "s1", "s2", F.explode("left").alias("l"), "right")
             .select("rep", "s1", "s2", "l", F.explode("right").alias("r"))
             .select("rep", "s1", "s2", F.xxhash64("l", "r").alias("bucket")))
     sizes = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    return keys.join(sizes, "bucket")
+    return keys.join(sizes.hint("merge"), "bucket")
 
 
 def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
@@ -137,7 +140,7 @@ def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs that are linked by their whole shingle sets."""
-    return (pairs.select("x", "y").join(sets.toDF("x", "x_set"), "x").join(sets.toDF("y", "y_set"), "y")
+    return (pairs.select("x", "y").hint("merge").join(sets.toDF("x", "x_set"), "x").join(sets.toDF("y", "y_set"), "y")
             .mapInArrow(_overlapping, "x bigint, y bigint").checkpoint())
 
 
