@@ -19,11 +19,13 @@ import os
 import re
 import struct
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +34,10 @@ from tokenizers import Tokenizer
 
 from shoplytics.sources.tables import read_table
 
-# Words kept per task process; the cache starts anew beyond that.
-CACHED_WORDS = 400_000
+# Words kept per generation of a task process's cache.
+CACHED_WORDS = 200_000
+# Texts decoded at a time.
+DECODED_TEXTS = 500
 END = "\ue000"
 # Python's white space that the tokenizer's \s does not match.
 OTHER_CONTROLS = re.compile("[\x1c-\x1f]")
@@ -51,6 +55,25 @@ _SHOWN = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_NAMES = {b: 0x100 + k for k, b in enumerate(b for b in range(256) if b not in _SHOWN)}
 
 
+class WordCache(dict):
+    """Results of ``make`` by word.  When full, it starts anew and takes words still in use over from the last generation."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make, self.last = make, {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.last.get(word)
+        if found is None:
+            found = self.make(word)
+        if len(word) < 100:
+            if len(self) >= CACHED_WORDS:
+                self.last = self.copy()
+                self.clear()
+            self[word] = found
+        return found
+
+
 class WordEncoder:
     """Exact byte-pair encoding with the vocabulary, merges and special tokens of a tokenizer file's text."""
 
@@ -68,13 +91,12 @@ class WordEncoder:
             whole = vocab[left + right]
             self.merge_rank[vocab[left], vocab[right]] = rank
             self.parts[whole], self.rank[whole] = (vocab[left], vocab[right]), rank
-        self.strings = {i: s for s, i in vocab.items()}
         self.special = {x["content"]: x["id"] for x in parsed["added_tokens"]}
-        self.strings |= {i: s for s, i in self.special.items()}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.follows: dict[tuple[int, int], bool] = {}
-        self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        # Whether a stretch of letters is always one word.
+        self.plain = self.latin and not any(map(str.isalpha, self.special))
+        self.follows: dict[int, bool] = {}
+        self.chunks, self.words = WordCache(self._encode_chunk), WordCache(self._packed_word)
         self.lengths: dict[int, int] = {}
         self.automaton = ahocorasick.Automaton()
         for string, i in vocab.items():
@@ -120,12 +142,13 @@ class WordEncoder:
             if last[end] is None:
                 before = end - length
                 if before:
-                    pair = (last[before], token)
-                    if pair[0] is None:
+                    left = last[before]
+                    if left is None:
                         continue
+                    pair = left << 32 | token
                     fits = self.follows.get(pair)
                     if fits is None:
-                        fits = self.follows[pair] = self._border_holds(*pair)
+                        fits = self.follows[pair] = self._border_holds(left, token)
                     if not fits:
                         continue
                 last[end] = token
@@ -135,21 +158,20 @@ class WordEncoder:
             at -= self.lengths[last[at]]
         return ids[::-1]
 
+    def _packed_word(self, word: str) -> bytes:
+        ids = self.encode_word(word)
+        return struct.pack(f"<{len(ids)}i", *ids)
+
     def _encode_chunk(self, chunk: str) -> bytes:
         """Ids, as 32-bit integers, of a stretch of text without spaces."""
+        if self.plain and chunk.isascii() and chunk.isalpha():
+            return self.words[chunk.lower()]
         found = []
         for part in self.specials.split(chunk) if self.specials else [chunk]:
             if part in self.special:
                 found.append(struct.pack("<i", self.special[part]))
             elif part:
-                for word in self._split(part):
-                    known = self.words.get(word)
-                    if known is None:
-                        ids = self.encode_word(word)
-                        known = struct.pack(f"<{len(ids)}i", *ids)
-                        if len(word) < 100:
-                            self.words[word] = known
-                    found.append(known)
+                found += map(self.words.__getitem__, self._split(part))
         return b"".join(found)
 
     def _split(self, part: str) -> list[str]:
@@ -164,22 +186,28 @@ class WordEncoder:
         """Ids of a text as little-endian 32-bit integers; none for a null or blank text."""
         text = text or ""
         chunks = SPACES.split(text) if OTHER_CONTROLS.search(text) else text.split()
-        for cache in (self.chunks, self.words, self.follows):
-            if len(cache) > CACHED_WORDS:
-                cache.clear()
-        words, found = self.chunks, []
-        for chunk in chunks:
-            ids = words.get(chunk)
-            if ids is None:
-                ids = self._encode_chunk(chunk)
-                if len(chunk) < 100:
-                    words[chunk] = ids
-            found.append(ids)
-        return b"".join(found)
+        if len(self.follows) > 2 * CACHED_WORDS:
+            self.follows.clear()
+        return b"".join(map(self.chunks.__getitem__, chunks))
+
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens' strings, word-end markers included, joined by spaces."""
-        return " ".join(map(self.strings.__getitem__, ids))
+class WordDecoder:
+    """The strings of a tokenizer file's tokens, word-end markers included."""
+
+    def __init__(self, text: str):
+        parsed = json.loads(text)
+        strings = {i: s for s, i in parsed["model"]["vocab"].items()} | {x["id"]: x["content"] for x in parsed["added_tokens"]}
+        self.strings = pa.array([strings.get(i) for i in range(max(strings) + 1)], pa.string())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """Each list's strings, joined by spaces; null: empty."""
+        found = [pa.array([], pa.string())]
+        for begin in range(0, len(lists), DECODED_TEXTS):
+            part = lists.slice(begin, DECODED_TEXTS)
+            ends = np.cumsum([0, *pc.list_value_length(part).fill_null(0).to_numpy(zero_copy_only=False)])
+            strings = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.strings.take(part.flatten()))
+            found.append(pc.binary_join(strings, " "))
+        return pa.concat_arrays(found)
 
 
 @lru_cache(maxsize=2)
@@ -187,6 +215,11 @@ def _encoder(text: str) -> WordEncoder:
     return WordEncoder(text)
 
 
+@lru_cache(maxsize=2)
+def _decoder(text: str) -> WordDecoder:
+    return WordDecoder(text)
+
+
 def tokenizer_text(path: str | None = None) -> str:
     """Contents of a tokenizer file, by default ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
@@ -211,17 +244,11 @@ def encode(text: Column | str, tokenizer: Broadcast) -> Column:
 def decode(ids: Column | str, tokenizer: Broadcast) -> Column:
     """The text that a column of token ids stands for, as the tokenizers library puts it together; null: empty."""
     def text(lists: pa.Array) -> pa.Array:
-        encoder = _encoder(tokenizer.value)
-        return pa.array([encoder.decode(x or []) for x in _lists(lists)], pa.string())
+        return _decoder(tokenizer.value).decode(lists)
 
     return F.arrow_udf(text, StringType())(ids)
 
 
-def _lists(lists: pa.Array):
-    for x in lists:
-        yield x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else None
-
-
 def ids_digest(ids: Column | str) -> Column:
     """SHA-256, in hex, of token ids as little-endian unsigned 32-bit integers."""
     def packed(lists: pa.Array) -> pa.Array:

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -90,13 +91,14 @@ def test_decontamination(spark, docs):
 def test_encoding_equals_the_tokenizers_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, own = Tokenizer.from_file(path), bpe.WordEncoder(bpe.tokenizer_text())
+    decoder = bpe.WordDecoder(bpe.tokenizer_text())
     draw = random.Random(5)
     texts = ["".join(draw.choice("abdeinorst'<>|w/., 09\n\x1c\xa0İΣßé中") for _ in range(draw.randint(0, 50)))
              for _ in range(3000)] + ["<|endoftext|>x", "a" * 3000, "ab" * 999, prose(1, 500), "don't DON'T </w>"]
     for text in texts:
         ids = np.frombuffer(own.encode(text), "<i4").tolist()
         assert ids == library.encode(text, add_special_tokens=False).ids
-        assert own.decode(ids) == library.decode(ids, skip_special_tokens=False)
+        assert decoder.decode(pa.array([ids], pa.list_(pa.int32())))[0].as_py() == library.decode(ids, skip_special_tokens=False)
 
 
 def test_language_of_held_out_texts(spark):
@@ -122,6 +124,14 @@ def test_language_model_counts_and_prefers_seen_text(spark, docs):
     assert seen.score > 2 * strange.score
 
 
+def test_language_model_joins_rare_words_and_contexts(spark, docs, monkeypatch):
+    whole = {r.doc_id: r.score for r in language_model.score_texts(docs, docs["doc_id"] == 10).collect()}
+    monkeypatch.setattr(language_model, "HEAD_WORDS", 5)
+    monkeypatch.setattr(language_model, "HEAD_PAIRS", 50)
+    for r in language_model.score_texts(docs, docs["doc_id"] == 10).collect():
+        assert r.score == pytest.approx(whole[r.doc_id])
+
+
 def test_personal_data_spans(spark):
     # Made-up addresses and numbers.
     texts = ["Mail a.b@mail.example.com, now", "card 4111 1111 1111 1111 at 10.0.0.1", "+49 30 1234567", "999.1.1.1", None, ""]
