@@ -19,8 +19,9 @@ import os
 import re
 import struct
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
@@ -190,6 +191,12 @@ class WordEncoder:
             self.follows.clear()
         return b"".join(map(self.chunks.__getitem__, chunks))
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """A list of ids for each text."""
+        found = [self.encode(t.as_py()) for t in texts]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+
 
 class WordDecoder:
     """The strings of a tokenizer file's tokens, word-end markers included."""
@@ -233,10 +240,7 @@ def encode(text: Column | str, tokenizer: Broadcast) -> Column:
     become their ids, as the tokenizers library has it.
     """
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(tokenizer.value)
-        found = [encoder.encode(t.as_py()) for t in texts]
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        return _encoder(tokenizer.value).encode_all(texts)
 
     return F.arrow_udf(ids, ArrayType(IntegerType()))(text)
 
@@ -249,14 +253,6 @@ def decode(ids: Column | str, tokenizer: Broadcast) -> Column:
     return F.arrow_udf(text, StringType())(ids)
 
 
-def ids_digest(ids: Column | str) -> Column:
-    """SHA-256, in hex, of token ids as little-endian unsigned 32-bit integers."""
-    def packed(lists: pa.Array) -> pa.Array:
-        return pa.array([x.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes() for x in lists], pa.binary())
-
-    return F.sha2(F.arrow_udf(packed, "binary")(ids), 256)
-
-
 def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``docs`` with a column ``token_ids`` (an existing one is replaced)."""
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_text(path))
@@ -266,6 +262,18 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Encode and decode every document: number of tokens, and digests of the ids and the decoded text."""
     tokenizer = spark.sparkContext.broadcast(tokenizer_text(path))
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", encode("text", tokenizer).alias("ids"))
-    return docs.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
-                       F.sha2(decode("ids", tokenizer), 256).alias("decoded_sha256"))
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = _encoder(tokenizer.value), _decoder(tokenizer.value)
+        for batch in batches:
+            for begin in range(0, len(batch), DECODED_TEXTS):
+                part = batch.slice(begin, DECODED_TEXTS)
+                ids = encoder.encode_all(part["text"])
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": part["doc_id"], "n_tokens": ids.value_lengths().cast(pa.int64()),
+                    "ids_sha256": [sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in ids],
+                    "decoded_sha256": [sha256(x.as_py().encode()).hexdigest() for x in decoder.decode(ids)]})
+
+    # One pass: as separate columns, ids and decoded text would each encode the text again.
+    return (read_table(spark, tables_dir, "documents").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+            .mapInArrow(digests, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"))
