@@ -14,7 +14,10 @@ or more of their union; linked documents form groups.
    hold a large part of all documents, classes are paired with a few others in an
    order that every table shuffles anew.  Buckets that still span several
    groups are dealt again until a pass finds no new link.
-4. Candidates are confirmed on their whole shingle sets.
+4. Pages from one template can fill a bucket and yet hardly link, so an empty pass proves nothing.  The
+   classes of buckets that still span several groups are therefore joined on their rarest shingles: a pair at
+   75% shares one of these for certain, and no pair in different groups is left out.
+5. Candidates are confirmed on their whole shingle sets.
 
 Chance of missing a pair at exactly 75%: 1 in 10,000; at 80%: 1 in 200,000.
 """
@@ -90,6 +93,11 @@ def _unpacked(data: bytes) -> np.ndarray:
     return wide.view(np.uint64).ravel()
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def _listed(sets: pa.Array) -> pa.Array:
+    return pa.array([_unpacked(s.as_py()).view(np.int64) for s in sets], pa.list_(pa.int64()))
+
+
 def _overlapping(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose shingle sets share at least 75% of their union."""
     for batch in batches:
@@ -134,8 +142,51 @@ def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
             .select(F.least("rep", "other.rep").alias("x"), F.greatest("rep", "other.rep").alias("y")).distinct())
 
 
+def _rare_pairs(left: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs ``x < y`` of classes in different groups that may share 75% of their shingles.
+
+    With every set in the same order, rarest shingle first, the first shingle that such a pair shares is among
+    the first quarter of the larger set and the first seventh of the smaller one.  Shingles of a template
+    come later than that in pages that are less alike, so these do not meet.
+    """
+    members = left.select("rep", "component").distinct().join(sets.withColumnRenamed("doc_id", "rep"), "rep")
+    each = members.select("rep", "component", F.explode(_listed("shingles")).alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    ordered = (each.join(common, "shingle").groupBy("rep", "component")
+               .agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("all"))
+               .withColumn("n", F.size("all"))
+               .select("rep", "component", "n", F.posexplode(F.expr("slice(all, 1, n - (3 * n + 3) div 4 + 1)"))
+                       .alias("place", "s"))
+               .select("rep", "component", "n", "place", "s.shingle",
+                       F.expr("place <= n - (6 * n + 6) div 7").alias("early")).checkpoint())
+    # Two classes in different groups are not both in a shingle's main group, so one of them is an outsider.
+    main = (ordered.groupBy("shingle").agg(F.mode("component", True).alias("main"), F.min("component").alias("least"),
+                                           F.max("component").alias("most"), F.max("early").alias("met"))
+            .where("met AND least < most").select("shingle", "main"))
+    met = ordered.join(main, "shingle")
+    outsiders = met.where("component != main").drop("main")
+    others = met.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("rep", "component", "n", "place", "early")))
+    pairs = outsiders.where("early").join(others, "shingle").unionByName(
+        outsiders.where("NOT early").join(others.where("other_early"), "shingle"))
+    return (pairs.where("component != other_component AND 4 * least(n, other_n) >= 3 * greatest(n, other_n)"
+                        " AND 7 * least(n - place, other_n - other_place) >= 3 * (n + other_n)")
+            .select(F.least("rep", "other_rep").alias("x"), F.greatest("rep", "other_rep").alias("y")).distinct())
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    return (pairs.join(sets.toDF("x", "x_set"), "x").join(sets.toDF("y", "y_set"), "y")
+            .mapInArrow(_overlapping, "x bigint, y bigint").checkpoint())
+
+
+def _linked(new: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The groups after new links; earlier links live on as one link from each class to its group."""
+    links = new if groups is None else new.union(groups)
+    return connected_components(links.union(links.select(*links.columns[::-1])).toDF("src", "dst")) \
+        .toDF("rep", "component")
+
+
 def _groups(buckets: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """``rep``, ``component`` of all linked classes; passes go on until one links no more groups."""
+    """``rep``, ``component`` of all linked classes: quick passes while they find links, then all pairs still open."""
     left = buckets.withColumn("component", F.col("rep"))
     halves = classes.select("rep", "halves")
     groups = None
@@ -143,20 +194,20 @@ def _groups(buckets: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFram
     while True:
         close = (_candidates(left, turn).join(halves.toDF("x", "x_halves"), "x").join(halves.toDF("y", "y_halves"), "y")
                  .where(F.size(F.array_intersect("x_halves", "y_halves")) >= MIN_SHARED).select("x", "y"))
-        new = (close.join(sets.toDF("x", "x_set"), "x").join(sets.toDF("y", "y_set"), "y")
-               .mapInArrow(_overlapping, "x bigint, y bigint").checkpoint())
+        new = _confirmed(close, sets)
         if groups is not None and new.isEmpty():
-            return groups
-        # Earlier links live on as one link from each class to its group.
-        links = new if groups is None else new.union(groups)
-        groups = connected_components(links.union(links.select(*links.columns[::-1])).toDF("src", "dst")) \
-            .toDF("rep", "component")
+            break
+        groups = _linked(new, groups)
         large = (buckets.where(F.col("size") > SMALL).join(groups, "rep", "left")
                  .withColumn("component", F.coalesce("component", "rep")))
         several = (large.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
                    .where("least < most").select("bucket"))
         left = large.join(several, "bucket").checkpoint()
         turn += 1
+    if left.isEmpty():
+        return groups
+    rest = _confirmed(_rare_pairs(left, sets), sets)
+    return groups if rest.isEmpty() else _linked(rest, groups)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

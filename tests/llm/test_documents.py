@@ -45,6 +45,14 @@ def test_near_duplicates(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(k for k, v in got.items() if v[1])
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    """Pages of one template are 74% alike; ten pairs share three more words and reach 75%."""
+    template, pages = prose(20, 304), 300
+    texts = [f"{template} {prose(3000 + k % (pages - 10), 3)} {prose(4000 + k, 49)}" for k in range(pages)]
+    got = near_duplicates.near_duplicate_groups(table(spark, texts)).where("NOT kept").collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(pages - 10 + k, k) for k in range(10)}
+
+
 def test_repeated_passages(docs):
     got = {(r.doc_id, r.other_id): r for r in passages.repeated_passages(docs).collect()}
     assert {k[0] for k in got} == {1, 2, 10}
