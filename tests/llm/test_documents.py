@@ -61,6 +61,20 @@ def test_repeated_passages(docs):
     assert rest[10].split() == prose(4, 60).split() + prose(5, 60).split() and rest[3] is None
 
 
+@pytest.mark.parametrize("size, edit", [(50, 2), (50, 10), (50, 25), (50, 47), (80, 3), (80, 40), (80, 76)])
+@pytest.mark.parametrize("instead", [["changed"], [], ["two", "more"]])
+def test_edited_passage_is_found_from_every_common_run(size, edit, instead):
+    passage = prose(30, size + (instead == [])).split()
+    edited = passage[:edit] + instead + passage[edit + 1:]
+    one, other = (passages.word_hashes(" ".join([*prose(seed, 70).split(), *words, *prose(seed + 1, 70).split()]))
+                  .astype(np.uint32) for seed, words in ((31, edited), (33, passage)))
+    for at in range(len(edited) - 4):
+        if at + 5 <= edit or at >= edit + len(instead):
+            other_at = at if at + 5 <= edit else at + 1 - len(instead)
+            start, end, *_ = passages.common_stretch(one, other, 70 + at, 70 + other_at)
+            assert 70 <= start < end <= 70 + len(edited) and end - start >= min(size, 75)
+
+
 def test_line_index_is_reversible(spark):
     line = "A line that many pages share"
     texts = [f"{line}\nfirst", f" {line.upper()} \nsecond", f"third\n{line}\n{line}", None, "", "short\nshort"]
