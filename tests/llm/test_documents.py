@@ -75,6 +75,15 @@ def test_edited_passage_is_found_from_every_common_run(size, edit, instead):
             assert 70 <= start < end <= 70 + len(edited) and end - start >= min(size, 75)
 
 
+def test_passage_is_found_behind_documents_with_its_phrases_alone(spark):
+    passage = prose(40, 60)
+    phrases = [passage.split()[k:k + 5] for k in range(56)]
+    texts = [f"{prose(100 + k, 50)} {' '.join(p)} {prose(200 + k, 50)}" for k, p in enumerate(phrases)]
+    texts += [f"{prose(300, 50)} {passage}", f"{passage} {prose(301, 50)} {passage}"]
+    got = {(r.doc_id, r.start, r.end, r.other_id, r.other_start) for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert got == {(57, 0, 60, 56, 50), (57, 110, 170, 56, 50)}
+
+
 def test_line_index_is_reversible(spark):
     line = "A line that many pages share"
     texts = [f"{line}\nfirst", f" {line.upper()} \nsecond", f"third\n{line}\n{line}", None, "", "short\nshort"]
