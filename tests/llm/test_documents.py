@@ -173,6 +173,16 @@ def test_personal_data_spans(spark):
                    2: [("phone", "+49 30 1234567")], 3: [], 4: [], 5: []}
 
 
+def test_phone_number_without_country_code_is_found_by_context(spark):
+    # All numbers are made up for the test.
+    texts = [f"please call +1 555 {100 + k} {4000 + k} today" for k in range(300)]
+    texts += [f"your order 555 {100 + k} {4000 + k} has left" for k in range(200)]
+    texts += [f"please call 555 {500 + k} {7000 + k} today" for k in range(5)]
+    got = {r.doc_id: [(s.start, s.end) for s in r.learned]
+           for r in personal_data.find_personal_data(table(spark, texts)).where("size(learned) > 0").collect()}
+    assert got == {k: [(12, 24)] for k in range(500, 505)}
+
+
 def test_fingerprints():
     text = prose(1, 500)
     changed = text[:2000] + prose(2, 100)
