@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.llm import bpe, decontamination, language_id, line_index, near_duplicates
-from shoplytics.llm.storage import written
+from shoplytics.session import written
 from shoplytics.sources.tables import read_table
 
 

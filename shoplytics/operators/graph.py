@@ -2,10 +2,10 @@
 
 The co-purchase graph is an edge list DataFrame; connected components and
 PageRank run as iterative DataFrame jobs (join, aggregate, repeat).  Each
-round's result is written with ``checkpoint()`` to the session's shared
-checkpoint folder, which cuts the lineage so a lost executor recomputes one
-round, not the whole loop.  Only one convergence number per round reaches the
-driver.
+round's result is written to the session's shared folder and read back, so a
+lost executor recomputes one round, not the whole loop, and every round is
+planned from the real size of its input.  Only one convergence number per round
+reaches the driver.
 
 The page-journey chain is a table of transition probabilities.  Joining it with
 itself doubles the number of steps it stands for, so its long-run shares take a
@@ -21,16 +21,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.operators.baskets import co_purchase_pairs
 from shoplytics.operators.behavior import page_transitions
-from shoplytics.session import work_root
-
-def _by_source(edges: DataFrame) -> DataFrame:
-    """Hash-partition an edge list by ``src`` once and materialise it.
-
-    The partitioning survives ``checkpoint()``, so every round's join with the
-    node table on ``src`` shuffles only the node table, never the edges.
-    """
-    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return edges.repartition(n, "src").checkpoint()
+from shoplytics.session import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,20 +35,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Labels only ever fall, and the loop ends with the first round that
     changes none.  Returns ``node``, ``component``.
     """
-    work_root(edges.sparkSession)
-    links = _by_source(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
-    labels = links.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    links = written(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct(), "links")
+    labels = written(links.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")), "labels")
     while True:
         neighbour_min = (links.join(labels.withColumnRenamed("node", "src"), "src")
                          .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("m")))
         seen = labels.join(neighbour_min, "node", "left").select(
             "node", "label", F.least("label", F.coalesce("m", "label")).alias("m"))
         passed_on = seen.groupBy(F.col("label").alias("node")).agg(F.min("m").alias("group_m"))
-        stepped = seen.join(passed_on, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("m", F.coalesce("group_m", "m")).alias("label")).checkpoint()
+        stepped = written(seen.join(passed_on, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("m", F.coalesce("group_m", "m")).alias("label")), "labels")
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("parent"))
-        jumped = (stepped.join(parent, "label")
-                  .select("node", "old", F.least("label", "parent").alias("label")).checkpoint())
+        jumped = written(stepped.join(parent, "label").select("node", "old", F.least("label", "parent").alias("label")),
+                         "labels")
         settled = jumped.where(F.col("label") != F.col("old")).isEmpty()
         labels = jumped.select("node", "label")
         if settled:
@@ -87,7 +77,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
     rank(b) = (1 - d) / N + d x sum_a rank(a) x w(a, b) / W(a).  Iteration
     starts from the weighted out-degree share (the walk's stationary
     distribution without teleport on a symmetric graph).  Every
-    ``check_every`` rounds the ranks are checkpointed and the change of the
+    ``check_every`` rounds the ranks are written and the change of the
     last round is measured; iteration stops once that change bounds the
     remaining error below ``rel_tol`` of the smallest possible rank.  Every
     round shrinks the error by ``damping`` at least, so the number of rounds
@@ -95,18 +85,15 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
     ``edges``: ``src``, ``dst``, ``weight``.  Returns ``node``, ``rank``.
     """
     spark = edges.sparkSession
-    work_root(spark)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("W"))
-    moves = _by_source(edges.join(out_weight, "src")
-                       .select("src", "dst", (F.col("weight") / F.col("W")).alias("p")))
-    nodes = moves.select(F.col("src").alias("node")).unionByName(moves.select(F.col("dst").alias("node"))) \
-        .distinct().checkpoint()
+    moves = written(edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("W")).alias("p")), "moves")
+    nodes = written(moves.select(F.col("src").alias("node")).union(moves.select("dst")).distinct(), "nodes")
     total_weight = out_weight.agg(F.sum("W")).first()[0]
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
-    rank = (nodes.join(out_weight.withColumnRenamed("src", "node"), "node", "left")
-            .select("node", (F.coalesce("W", F.lit(0)) / F.lit(float(total_weight))).alias("rank")).checkpoint())
+    rank = written(nodes.join(out_weight.withColumnRenamed("src", "node"), "node", "left")
+                   .select("node", (F.coalesce("W", F.lit(0)) / F.lit(float(total_weight))).alias("rank")), "ranks")
     # Error after a round is at most d / (1 - d) times that round's L1 change; ranks are at least (1 - d) / N.
     tolerance = rel_tol * (1 - damping) / n * (1 - damping) / damping
 
@@ -120,8 +107,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
     for _ in range(0, enough, check_every):
         for _ in range(check_every - 1):
             rank = step(rank)
-        before = rank.checkpoint()
-        rank = step(before).checkpoint()
+        before = written(rank, "ranks")
+        rank = written(step(before), "ranks")
         change = rank.join(before.withColumnRenamed("rank", "old"), "node") \
             .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         if change <= tolerance:
@@ -147,18 +134,17 @@ def long_run_shares(entry: DataFrame, moves: DataFrame) -> DataFrame:
     round squares the lazy chain's step; the loop ends when that no longer
     changes the shares.
     """
-    work_root(moves.sparkSession)
     states = (entry.select("state").union(moves.select("src")).union(moves.select("dst"))).distinct()
     ends = states.join(moves.select(F.col("src").alias("state")), "state", "left_anti")
-    steps = (moves.select("src", "dst", F.col("p") / 2)
-             .union(states.select("state", "state", F.lit(0.5))).union(ends.select("state", "state", F.lit(0.5)))
-             .toDF("src", "dst", "p").groupBy("src", "dst").agg(F.sum("p").alias("p")).checkpoint())
+    steps = written(moves.select("src", "dst", F.col("p") / 2)
+                    .union(states.select("state", "state", F.lit(0.5))).union(ends.select("state", "state", F.lit(0.5)))
+                    .toDF("src", "dst", "p").groupBy("src", "dst").agg(F.sum("p").alias("p")), "steps")
     shares = entry.select("state", F.col("p").alias("share"))
     while True:
         before = shares
-        shares = (entry.select(F.col("state").alias("src"), F.col("p").alias("start")).join(steps, "src")
-                  .groupBy(F.col("dst").alias("state")).agg(F.sum(F.col("start") * F.col("p")).alias("share"))
-                  .checkpoint())
+        shares = written(entry.select(F.col("state").alias("src"), F.col("p").alias("start")).join(steps, "src")
+                         .groupBy(F.col("dst").alias("state"))
+                         .agg(F.sum(F.col("start") * F.col("p")).alias("share")), "shares")
         change = (shares.join(before.withColumnRenamed("share", "old"), "state", "left")
                   .agg(F.max(F.abs(F.col("share") - F.coalesce("old", F.lit(0.0))))).first()[0])
         if change is None or change <= 1e-13:
@@ -167,7 +153,7 @@ def long_run_shares(entry: DataFrame, moves: DataFrame) -> DataFrame:
                  .groupBy("src", "dst").agg(F.sum(F.col("p") * F.col("q")).alias("p")))
         # Rounding errors would double with every round if the rows did not add up to 1 again.
         total = twice.groupBy("src").agg(F.sum("p").alias("total"))
-        steps = twice.join(total, "src").select("src", "dst", (F.col("p") / F.col("total")).alias("p")).checkpoint()
+        steps = written(twice.join(total, "src").select("src", "dst", (F.col("p") / F.col("total")).alias("p")), "steps")
 
 
 def page_journey_steady_state(sessions: DataFrame) -> DataFrame:
@@ -175,8 +161,7 @@ def page_journey_steady_state(sessions: DataFrame) -> DataFrame:
 
     Pages are wrapped in an array while they are states, so that a missing page type joins itself.
     """
-    work_root(sessions.sparkSession)
-    rows = page_transitions(sessions).select("from_page", "to_page", "probability").checkpoint()
+    rows = written(page_transitions(sessions).select("from_page", "to_page", "probability"), "transitions")
     entry = rows.where("from_page IS NULL").select(F.array("to_page").alias("state"), F.col("probability").alias("p"))
     moves = rows.where("from_page IS NOT NULL").select(
         F.array("from_page").alias("src"), F.array("to_page").alias("dst"), F.col("probability").alias("p"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the shop workloads: adaptive execution re-plans
 # joins and coalesces shuffle partitions from runtime sizes, and splits skewed
@@ -65,3 +65,16 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no other run uses, for one run's written tables."""
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder, in a folder of its own, and read it back.
+
+    Later steps start from the stored rows, so a lost executor costs no more
+    than the step it was working on.  They are also planned from the size of the
+    files.  A loop must not use ``checkpoint()`` for this: it keeps the plan's size
+    estimate, which every join multiplies, until planning itself takes minutes.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -50,12 +50,14 @@ def test_components_on_a_chain_whose_ids_run_against_it(spark, monkeypatch):
     # 0, 299, 298, ..., 1: the smallest id meets the next smallest at the far end, the slow case for label passing.
     order = [0, *range(299, 0, -1)]
     rows = list(zip(order, order[1:]))
-    frame, rounds = type(spark.range(1)), []
-    checkpoint = frame.checkpoint
-    monkeypatch.setattr(frame, "checkpoint", lambda self, *a: rounds.append(1) or checkpoint(self, *a))
+    rounds, written = [], graph.written
+    monkeypatch.setattr(graph, "written", lambda df, job: rounds.append(df) or written(df, job))
     edges = spark.createDataFrame(rows + [(b, a) for a, b in rows], "src long, dst long")
     assert {r.component for r in graph.connected_components(edges).collect()} == {0}
     assert len(rounds) < 2 + 2 * 15
+    # Each round is planned from stored rows, so its estimated size must not build on that of the rounds before.
+    digits = [len(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) for df in rounds[2:]]
+    assert max(digits[2:]) <= max(digits[:2]) + 2
 
 
 def test_pagerank_matches_power_iteration(spark, tiny_dir):
