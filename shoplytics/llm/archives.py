@@ -28,8 +28,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm.storage import written
-from shoplytics.session import new_run_dir
+from shoplytics.session import new_run_dir, written
 from shoplytics.sources.tables import read_table
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"

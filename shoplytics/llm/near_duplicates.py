@@ -34,7 +34,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from shoplytics.llm.words import mix, shingle_set
 from shoplytics.operators.graph import connected_components
-from shoplytics.session import work_root
+from shoplytics.session import written
 from shoplytics.sources.tables import read_table
 
 BANDS = 12
@@ -152,13 +152,13 @@ def _rare_pairs(left: DataFrame, sets: DataFrame) -> DataFrame:
     members = left.select("rep", "component").distinct().join(sets.withColumnRenamed("doc_id", "rep"), "rep")
     each = members.select("rep", "component", F.explode(_listed("shingles")).alias("shingle"))
     common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
-    ordered = (each.join(common, "shingle").groupBy("rep", "component")
+    ordered = written(each.join(common, "shingle").groupBy("rep", "component")
                .agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("all"))
                .withColumn("n", F.size("all"))
                .select("rep", "component", "n", F.posexplode(F.expr("slice(all, 1, n - (3 * n + 3) div 4 + 1)"))
                        .alias("place", "s"))
                .select("rep", "component", "n", "place", "s.shingle",
-                       F.expr("place <= n - (6 * n + 6) div 7").alias("early")).checkpoint())
+                       F.expr("place <= n - (6 * n + 6) div 7").alias("early")), "rare-shingles")
     # Two classes in different groups are not both in a shingle's main group, so one of them is an outsider.
     main = (ordered.groupBy("shingle").agg(F.mode("component", True).alias("main"), F.min("component").alias("least"),
                                            F.max("component").alias("most"), F.max("early").alias("met"))
@@ -174,8 +174,8 @@ def _rare_pairs(left: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    return (pairs.join(sets.toDF("x", "x_set"), "x").join(sets.toDF("y", "y_set"), "y")
-            .mapInArrow(_overlapping, "x bigint, y bigint").checkpoint())
+    return written(pairs.join(sets.toDF("x", "x_set"), "x").join(sets.toDF("y", "y_set"), "y")
+                   .mapInArrow(_overlapping, "x bigint, y bigint"), "near-duplicate-links")
 
 
 def _linked(new: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -202,7 +202,7 @@ def _groups(buckets: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFram
                  .withColumn("component", F.coalesce("component", "rep")))
         several = (large.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
                    .where("least < most").select("bucket"))
-        left = large.join(several, "bucket").checkpoint()
+        left = written(large.join(several, "bucket"), "open-buckets")
         turn += 1
     if left.isEmpty():
         return groups
@@ -220,16 +220,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     repeat a ``doc_id`` each get a row; if their texts differ, the greatest one
     stands for them when links are confirmed.  A null ``doc_id`` is never linked: its row is kept, with a null group.
     """
-    work_root(docs.sparkSession)
-    signed = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _signature("text").alias("s"))
-              .select("doc_id", "s.*").checkpoint())
-    classes = (signed.where("n > 0 AND doc_id IS NOT NULL").groupBy("a", "b", "n")
-               .agg(F.min("doc_id").alias("rep"), F.any_value("halves").alias("halves")).checkpoint())
-    buckets = _buckets(classes).checkpoint()
+    signed = written(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _signature("text").alias("s"))
+                     .select("doc_id", "s.*"), "signatures")
+    classes = written(signed.where("n > 0 AND doc_id IS NOT NULL").groupBy("a", "b", "n")
+                      .agg(F.min("doc_id").alias("rep"), F.any_value("halves").alias("halves")), "text-classes")
+    buckets = written(_buckets(classes), "buckets")
     members = buckets.select(F.col("rep").alias("doc_id")).distinct()
-    sets = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(members, "doc_id", "left_semi")
-            .groupBy("doc_id").agg(F.max("text").alias("text"))
-            .select("doc_id", _shingles("text").alias("shingles")).checkpoint())
+    sets = written(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(members, "doc_id", "left_semi")
+                   .groupBy("doc_id").agg(F.max("text").alias("text"))
+                   .select("doc_id", _shingles("text").alias("shingles")), "shingle-sets")
     named = classes.select("a", "b", "rep").join(_groups(buckets, classes, sets), "rep", "left") \
         .select("a", "b", F.coalesce("component", "rep").alias("component"))
     return (signed.select("doc_id", "n", "a", "b").join(named, ["a", "b"], "left")
