@@ -246,6 +246,43 @@ def user_activity_range(sessions: DataFrame, user_id: str, start, end) -> DataFr
             .orderBy("start_time", "session_id", "source_file"))
 
 
+FUNNEL_PAGES = ("visit", "product_detail", "cart", "checkout", "confirmation")
+
+
+def ordered_page_funnel(sessions: DataFrame, pages: tuple[str, ...] = FUNNEL_PAGES) -> DataFrame:
+    """Per device, the sessions that reach each of ``pages`` in this order, other pages allowed in between.
+
+    Every session with a page journey reaches the first step.  Each journey is read once, looking out for one
+    page at a time: the earliest match always leaves the most pages for the steps after it.
+    """
+    names = F.array(*map(F.lit, pages))
+    reached = F.aggregate("page_views", F.lit(1), lambda step, page: F.when(page["page_type"] == F.get(names, step), step + 1)
+                          .otherwise(step))
+    counts = (sessions.where(F.size("page_views") > 0)
+              .select(normalized_device("device_profile.type").alias("device"), reached.alias("reached"))
+              .groupBy("device").agg(F.array(*(F.count_if(F.col("reached") >= k) for k in range(1, len(pages) + 1))).alias("n")))
+    before = F.when(F.get("n", F.col("at") - 1) > 0, F.get("n", F.col("at") - 1))
+    return (counts.select("device", "n", F.posexplode("n").alias("at", "sessions"))
+            .select("device", (F.col("at") + 1).alias("step"), F.get(names, F.col("at")).alias("page_type"), "sessions",
+                    (F.col("sessions") / before).alias("step_rate")).orderBy("device", "step"))
+
+
+ORDERED_PAGE_FUNNEL_SQL = """
+WITH s AS (
+  SELECT COALESCE(NULLIF(lower(regexp_replace(device_profile.type, '^\\s+|\\s+$', '', 'g')), ''), 'unknown') AS device,
+         [p.page_type for p in page_views] AS j FROM shop_sessions WHERE len(page_views) > 0),
+a AS (SELECT device, j, COALESCE(list_position(j, 'product_detail'), 0) AS a FROM s),
+b AS (SELECT device, a, j[a + 1:] AS j, CASE WHEN a > 0 THEN COALESCE(list_position(j[a + 1:], 'cart'), 0) ELSE 0 END AS b FROM a),
+c AS (SELECT device, a, b, j[b + 1:] AS j, CASE WHEN b > 0 THEN COALESCE(list_position(j[b + 1:], 'checkout'), 0) ELSE 0 END AS c FROM b),
+d AS (SELECT device, a, b, c, CASE WHEN c > 0 THEN COALESCE(list_position(j[c + 1:], 'confirmation'), 0) ELSE 0 END AS d FROM c),
+g AS (SELECT device, [COUNT(*), COUNT_IF(a > 0), COUNT_IF(b > 0), COUNT_IF(c > 0), COUNT_IF(d > 0)] AS n FROM d GROUP BY device),
+n AS (SELECT device, unnest(n) AS sessions, unnest([1, 2, 3, 4, 5]) AS step FROM g)
+SELECT device, CAST(step AS INT) AS step, ['visit', 'product_detail', 'cart', 'checkout', 'confirmation'][step] AS page_type,
+       CAST(sessions AS BIGINT) AS sessions,
+       sessions / NULLIF(lag(sessions) OVER (PARTITION BY device ORDER BY step), 0) AS step_rate
+FROM n ORDER BY device, step
+"""
+
 TOP_VIEWED_PRODUCTS_SQL = """
 SELECT product_id, CAST(COUNT(*) AS BIGINT) AS views
 FROM (SELECT unnest(viewed_products) AS product_id FROM shop_sessions)

@@ -154,6 +154,29 @@ def category_best_sellers(tx: DataFrame, products: DataFrame, k: int = 3) -> Dat
             .orderBy(F.asc_nulls_last("category_id"), "rank"))
 
 
+def category_margin_estimate(tx: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Line revenue per category times the mean profit margin of its subcategories.
+
+    Products do not say which subcategory they belong to, so each subcategory weighs the same.  The margin is null
+    for a category without any.
+    """
+    margins = (categories.select("category_id", F.explode("subcategories.profit_margin").alias("margin"))
+               .groupBy("category_id").agg(F.avg(F.col("margin").cast("double")).alias("mean_margin")))
+    return (category_revenue(tx, products).join(margins, "category_id", "left")
+            .select("category_id", F.col("total_revenue").alias("revenue"), "mean_margin",
+                    (F.col("total_revenue").cast("double") * F.col("mean_margin")).alias("estimated_margin"))
+            .orderBy(F.desc_nulls_last("estimated_margin"), F.asc_nulls_last("category_id")))
+
+
+CATEGORY_MARGIN_ESTIMATE_SQL = """
+WITH r AS (SELECT p.category_id, CAST(COALESCE(SUM(l.it.subtotal), 0) AS DECIMAL(28,2)) AS revenue
+           FROM (SELECT unnest(items) AS it FROM shop_transactions) l JOIN shop_products p ON l.it.product_id = p.product_id
+           GROUP BY 1),
+m AS (SELECT category_id, AVG(CAST(s.profit_margin AS DOUBLE)) AS mean_margin
+      FROM (SELECT category_id, unnest(subcategories) AS s FROM shop_categories) GROUP BY 1)
+SELECT category_id, revenue, mean_margin, CAST(revenue AS DOUBLE) * mean_margin AS estimated_margin FROM r LEFT JOIN m USING (category_id)
+"""
+
 BEST_SELLERS_SQL = """
 SELECT it.product_id AS product_id, CAST(COALESCE(SUM(it.quantity), 0) AS BIGINT) AS total_sold,
        CAST(COALESCE(SUM(it.subtotal), 0) AS DECIMAL(28,2)) AS revenue

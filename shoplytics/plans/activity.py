@@ -101,3 +101,7 @@ def line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shoplytics.operators.flatten import line_items as flatten_lines
     return flatten_lines(ShopTables(spark, tables_dir).transactions)
 
+
+def ordered_page_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device, how many sessions reach product page, cart, checkout and confirmation in that order."""
+    return behavior.ordered_page_funnel(ShopTables(spark, tables_dir).sessions)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators import customers, sales
+from shoplytics.operators import customers, forecast, sales
 from shoplytics.sources.tables import ShopTables
 
 
@@ -99,3 +99,26 @@ def repeat_purchase_rate(spark: SparkSession, tables_dir: str, window_days: int
     """Share of buyers ordering again within a window of their first order, per registration cohort."""
     t = ShopTables(spark, tables_dir)
     return customers.repeat_purchase_rate(t.transactions, t.users, window_days)
+
+
+def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 on how recently, how often and for how much they bought."""
+    return customers.rfm_scores(ShopTables(spark, tables_dir).transactions)
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of each month's new users who are active in each later month."""
+    t = ShopTables(spark, tables_dir)
+    return customers.cohort_retention(t.users, t.sessions, t.transactions)
+
+
+def category_margin_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated profit per category."""
+    t = ShopTables(spark, tables_dir)
+    return sales.category_margin_estimate(t.transactions, t.products, t.categories)
+
+
+def category_demand_forecast(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """Units that each category is expected to sell on each of the coming days."""
+    t = ShopTables(spark, tables_dir)
+    return forecast.category_demand_forecast(t.transactions, t.products, days)
