@@ -20,7 +20,6 @@ import re
 import struct
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from hashlib import sha256
 
 import ahocorasick
@@ -217,16 +216,6 @@ class WordDecoder:
         return pa.concat_arrays(found)
 
 
-@lru_cache(maxsize=2)
-def _encoder(text: str) -> WordEncoder:
-    return WordEncoder(text)
-
-
-@lru_cache(maxsize=2)
-def _decoder(text: str) -> WordDecoder:
-    return WordDecoder(text)
-
-
 def tokenizer_text(path: str | None = None) -> str:
     """Contents of a tokenizer file, by default ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
@@ -239,16 +228,21 @@ def encode(text: Column | str, tokenizer: Broadcast) -> Column:
     A null, empty or blank text has no tokens.  Special tokens' names in a text
     become their ids, as the tokenizers library has it.
     """
-    def ids(texts: pa.Array) -> pa.Array:
-        return _encoder(tokenizer.value).encode_all(texts)
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # The encoder and its words live as long as the task, as the worker goes on to others.
+        encoder = WordEncoder(tokenizer.value)
+        for texts in batches:
+            yield encoder.encode_all(texts)
 
     return F.arrow_udf(ids, ArrayType(IntegerType()))(text)
 
 
 def decode(ids: Column | str, tokenizer: Broadcast) -> Column:
     """The text that a column of token ids stands for, as the tokenizers library puts it together; null: empty."""
-    def text(lists: pa.Array) -> pa.Array:
-        return _decoder(tokenizer.value).decode(lists)
+    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = WordDecoder(tokenizer.value)
+        for lists in batches:
+            yield decoder.decode(lists)
 
     return F.arrow_udf(text, StringType())(ids)
 
@@ -264,7 +258,7 @@ def token_digests(spark: SparkSession, tables_dir: str, path: str | None = None)
     tokenizer = spark.sparkContext.broadcast(tokenizer_text(path))
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = _encoder(tokenizer.value), _decoder(tokenizer.value)
+        encoder, decoder = WordEncoder(tokenizer.value), WordDecoder(tokenizer.value)
         for batch in batches:
             for begin in range(0, len(batch), DECODED_TEXTS):
                 part = batch.slice(begin, DECODED_TEXTS)

@@ -96,7 +96,7 @@ def learn(labelled: DataFrame, max_docs: int = 10_000, max_entries: int = 30_000
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     share = max_docs / max(1, labelled.count())
     if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+        labelled = labelled.where(F.xxhash64("text") / F.lit(2.0 ** 64) + 0.5 < share)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

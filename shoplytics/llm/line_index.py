@@ -152,12 +152,7 @@ class LineIndex:
         repeated = written(_counts(holders).where(F.col("n_docs") >= min_docs), "repeated-lines")
         shards = 1 + repeated.count() // KEYS_PER_SHARD
 
-        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, keys in _by_shard(batches):
-                yield pa.RecordBatch.from_pydict({"shard": [shard], "filter": [filter_of(keys).to_bytes()]})
-
-        filters = (repeated.select("a").distinct().withColumn("shard", _shard(shards)).repartition("shard")
-                   .sortWithinPartitions("shard").mapInArrow(build, "shard bigint, filter binary"))
+        filters = _filters(repeated.select("a").distinct().withColumn("shard", _shard(shards)))
         return cls(holders, repeated, written(filters, "line-filters"), shards, min_docs, min_chars)
 
     def add(self, docs: DataFrame) -> LineIndex:
@@ -193,6 +188,11 @@ class LineIndex:
 
         filters = written(self.filters.groupBy("shard").cogroup(moves.groupBy("shard"))
                           .applyInArrow(change, "shard bigint, filter binary"), "line-filters")
+        full = filters.where("filter IS NULL").select("shard")
+        if not full.isEmpty():
+            # A filter that has no room left is built anew from the exact counts.
+            anew = _filters(repeated.select("a").distinct().withColumn("shard", _shard(self.shards)).join(full, "shard", "left_semi"))
+            filters = written(filters.where("filter IS NOT NULL").unionByName(anew), "line-filters")
         return replace(self, holders=holders, repeated=repeated, filters=filters)
 
     def drops(self) -> DataFrame:
@@ -219,6 +219,15 @@ def _shard(shards: int):
     return F.pmod(F.xxhash64("a"), F.lit(shards))
 
 
+def _filters(keys: DataFrame) -> DataFrame:
+    """``shard``, ``filter``: a filter for the keys ``a`` of each shard."""
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, own in _by_shard(batches):
+            yield pa.RecordBatch.from_pydict({"shard": [shard], "filter": [filter_of(own).to_bytes()]})
+
+    return keys.repartition("shard").sortWithinPartitions("shard").mapInArrow(build, "shard bigint, filter binary")
+
+
 def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     """The keys of each shard, from rows sorted by shard."""
     current, keys = None, []
