@@ -198,7 +198,8 @@ def _groups(buckets: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFram
         if groups is not None and new.isEmpty():
             break
         groups = _linked(new, groups)
-        large = (buckets.where(F.col("size") > SMALL).join(groups, "rep", "left")
+        # Small buckets have been compared in full, and a bucket within one group stays so.
+        large = (left.where(F.col("size") > SMALL).drop("component").join(groups, "rep", "left")
                  .withColumn("component", F.coalesce("component", "rep")))
         several = (large.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
                    .where("least < most").select("bucket"))
