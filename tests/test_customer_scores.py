@@ -1,10 +1,11 @@
 """Scores, retention, margins, page funnel and forecast, compared with DuckDB or on held-out days."""
 
+import bisect
 import datetime as dt
 
 import pytest
 
-from helpers import assert_same
+from helpers import assert_same, duck_rows
 from shoplytics.functions.ranking import part_of, part_starts
 from shoplytics.operators import behavior, customers, forecast, sales
 from shoplytics.plans import activity, reports
@@ -55,3 +56,13 @@ def test_forecast_of_held_out_weeks(spark, tiny_dir):
     category = {r.product_id: r.category_id for r in products.collect()}
     total = sum(n for p, n in sold.items() if category.get(p))
     assert abs(sum(r.units for r in expected) - total) < 0.2 * total
+
+
+def test_spend_percentiles_are_within_the_promised_rank(spark, tables_dir):
+    spends = sorted(float(x) for x, in duck_rows(
+        tables_dir, "SELECT SUM(total) FROM shop_transactions WHERE user_id IS NOT NULL GROUP BY user_id HAVING SUM(total) IS NOT NULL")[1])
+    row = reports.spend_percentiles(spark, tables_dir).first()
+    for value, share in zip(row, (0.5, 0.9, 0.99)):
+        # The rank that the value has among all users, against the one asked for.
+        low, high = (side(spends, float(value)) for side in (bisect.bisect_left, bisect.bisect_right))
+        assert low - 1 <= share * len(spends) <= high + 1 and low < high
