@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.money import MONEY_SUM
+from shoplytics.functions.money import MONEY_SUM, money_sum
 from shoplytics.operators.dedup import status_rank
 
 
@@ -58,6 +58,33 @@ def _received(part: str) -> Column:
         (2 * abs({product}) + abs({whole})) div (2 * abs({whole})) AS decimal(20,0)) / 100)""").cast(MONEY_SUM)
 
 
+def sales_cube(facts: DataFrame) -> DataFrame:
+    """Orders, buyers, units and revenue of the mart's lines by month, country and category, with all subtotals.
+
+    ``grouped_by`` names the dimensions that a row is for; the others are null.  No distinct counts are needed: an order has
+    one month and buyer, and a buyer one country.  So lines are summed per order, orders per buyer, and buyers are
+    counted last, each from rows that the step before has already reduced.
+    """
+    sums = [F.sum(c).alias(c) for c in ("units", "revenue")]
+    parts = (facts.groupBy("transaction_id", "user_id", F.trunc("order_day", "month").alias("month"), "country", "category_id")
+             .agg(F.sum("quantity").alias("units"), F.sum("net").alias("revenue")))
+    # An order counts in each of its categories, but once where categories are added up.
+    first = F.row_number().over(Window.partitionBy("transaction_id").orderBy("category_id")) == 1
+    buyers = (parts.withColumn("whole", first.cast("int")).groupBy("user_id", "month", "country", "category_id")
+              .agg(F.count("*").alias("in_category"), F.sum("whole").alias("whole"), *sums))
+    kept = F.array(*(F.struct(F.lit(m).alias("by_month"), F.lit(c).alias("by_category")) for m in (True, False) for c in (True, False)))
+    per_buyer = (buyers.select("*", F.inline(kept))
+                 .groupBy("user_id", "country", "by_month", "by_category", F.when(F.col("by_month"), F.col("month")).alias("month"),
+                          F.when(F.col("by_category"), F.col("category_id")).alias("category_id"))
+                 .agg(F.sum(F.when(F.col("by_category"), F.col("in_category")).otherwise(F.col("whole"))).alias("orders"), *sums))
+    grouped_by = F.concat_ws(",", F.when(F.col("by_month"), F.lit("month")), F.when(F.col("by_country"), F.lit("country")),
+                             F.when(F.col("by_category"), F.lit("category_id")))
+    return (per_buyer.withColumn("by_country", F.explode(F.array(F.lit(True), F.lit(False))))
+            .groupBy(grouped_by.alias("grouped_by"), "month", F.when(F.col("by_country"), F.col("country")).alias("country"), "category_id")
+            .agg(F.sum("orders").alias("orders"), F.count("user_id").alias("buyers"),
+                 F.coalesce(F.sum("units"), F.lit(0)).alias("units"), money_sum("revenue").alias("revenue")))
+
+
 BUILD_SALES_MART_SQL = """
 WITH ranked AS (
   SELECT DISTINCT *, CASE status WHEN 'delivered' THEN 3 WHEN 'shipped' THEN 2 WHEN 'processing' THEN 1
@@ -79,3 +106,13 @@ SELECT transaction_id, CAST(pos AS INT) AS pos, CAST("timestamp" AS DATE) AS ord
        CAST(s / 100 AS DECIMAL(28,2)) AS discount, CAST((g - s) / 100 AS DECIMAL(28,2)) AS net
 FROM shares s LEFT JOIN shop_users u ON u.user_id = s.user_id LEFT JOIN shop_products p ON p.product_id = l.product_id
 """
+
+SALES_CUBE_SQL = f"""
+WITH mart AS ({BUILD_SALES_MART_SQL}),
+lines AS (SELECT *, CAST(date_trunc('month', order_day) AS DATE) AS month FROM mart)
+SELECT concat_ws(',', CASE WHEN GROUPING(month) = 0 THEN 'month' END, CASE WHEN GROUPING(country) = 0 THEN 'country' END,
+                 CASE WHEN GROUPING(category_id) = 0 THEN 'category_id' END) AS grouped_by, month, country, category_id,
+       COUNT(DISTINCT transaction_id) AS orders, COUNT(DISTINCT user_id) AS buyers,
+       CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units, CAST(COALESCE(SUM(net), 0) AS DECIMAL(28,2)) AS revenue
+FROM lines GROUP BY CUBE (month, country, category_id) HAVING COUNT(*) > 0
+"""

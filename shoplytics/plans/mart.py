@@ -24,6 +24,11 @@ def build_sales_mart(spark: SparkSession, tables_dir: str, name: str = "sales_ma
     return publish(facts.hint("rebalance", F.col("order_day")), name, "order_day")
 
 
+def sales_cube(spark: SparkSession, tables_dir: str, name: str = "sales_cube") -> DataFrame:
+    """Build the sales mart anew, and from it the dashboard's table ``name``, which replaces the earlier one."""
+    return publish(mart.sales_cube(build_sales_mart(spark, tables_dir)), name)
+
+
 def basket_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules of the form "who buys these products also buys that one"."""
     return rules.basket_association_rules(ShopTables(spark, tables_dir).transactions)

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 SHOP_TABLES = ["shop_categories", "shop_products", "shop_users", "shop_sessions",
-               "shop_transactions", "raw_feed"]
+               "shop_transactions", "raw_feed", "events"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
