@@ -16,7 +16,8 @@ from shoplytics.functions.dates import epoch_seconds
 from shoplytics.session import written
 
 ABSENCE = datetime.timedelta(days=30)
-FEATURES = ["visits", "orders", "recent_visits", "recent_orders", "idle_days", "known_days", "new_user", "country_rate"]
+# Few users leave in a month, so more features than these fit chance.
+FEATURES = ["visits", "orders", "idle_days"]
 
 
 def user_moments(sessions: DataFrame, tx: DataFrame) -> DataFrame:
@@ -28,28 +29,23 @@ def user_moments(sessions: DataFrame, tx: DataFrame) -> DataFrame:
 def activity_before(users: DataFrame, moments: DataFrame, cutoff: datetime.datetime) -> DataFrame:
     """Users active before ``cutoff``, what they did until then, and ``churned``: not active in the 30 days from it on."""
     until = F.lit(cutoff)
-    day = 86400.0
     before, visit = F.col("at") < until, F.col("visit") == 1
-    recent = before & (F.col("at") >= F.lit(cutoff - ABSENCE / 3))
     seen = (moments.where(F.col("at") < F.lit(cutoff + ABSENCE)).groupBy("user_id")
             .agg(F.count_if(before & visit).alias("visits"), F.count_if(before & ~visit).alias("orders"),
-                 F.count_if(recent & visit).alias("recent_visits"), F.count_if(recent & ~visit).alias("recent_orders"),
                  F.max(F.when(before, F.col("at"))).alias("last"), F.count_if(~before).alias("later"))
             .where("last IS NOT NULL"))
-    registered = F.when(F.col("registration_date") < until, (epoch_seconds(until) - epoch_seconds("registration_date")) / day)
-    return users.select("user_id", "registration_date", F.col("geo_data.country").alias("country")).join(seen, "user_id").select(
-        "user_id", "country", (F.col("later") == 0).alias("churned"),
-        *(F.log1p(F.col(c).cast("double")).alias(c) for c in FEATURES[:4]),
-        F.log1p((epoch_seconds(until) - epoch_seconds("last")) / day).alias("idle_days"),
-        F.log1p(F.coalesce(registered, F.lit(0.0))).alias("known_days"), registered.isNull().cast("double").alias("new_user"))
+    idle_days = (epoch_seconds(until) - epoch_seconds("last")) / 86400
+    return users.select("user_id").join(seen, "user_id").select(
+        "user_id", (F.col("later") == 0).alias("churned"), F.log1p("visits").alias("visits"), F.log1p("orders").alias("orders"),
+        F.log1p(idle_days).alias("idle_days"))
 
 
 def churn_risk(users: DataFrame, sessions: DataFrame, tx: DataFrame, cutoff: datetime.datetime) -> DataFrame:
     """For every user active before ``cutoff``: whether they stayed away for 30 days, and the chance expected beforehand.
 
     The chance is learned one month earlier, where it is known by ``cutoff`` who stayed away, so nothing later is used.
-    A country counts by its share of such users, drawn towards the overall share when it has few.  If nobody was active
-    a month earlier, every chance is 0.5; if all users then did the same, it is their smoothed share.
+    The fewer users there are to learn from, the more the weights are held back.  If nobody was active a month earlier,
+    every chance is 0.5; if all users then did the same, it is their smoothed share.
     """
     moments = user_moments(sessions, tx)
     past = written(activity_before(users, moments, cutoff - ABSENCE), "churn-past")
@@ -58,15 +54,9 @@ def churn_risk(users: DataFrame, sessions: DataFrame, tx: DataFrame, cutoff: dat
     share = (gone + 1) / (total + 2)
     if gone in (0, total):
         return now.select("user_id", "churned", F.lit(share).alias("churn_chance"))
-    rates = past.groupBy("country").agg(((F.count_if("churned") + 50 * share) / (F.count("*") + 50)).alias("rate"))
-
-    def with_rate(rows: DataFrame) -> DataFrame:
-        return (rows.join(rates.withColumnRenamed("country", "of"), F.col("country").eqNullSafe(F.col("of")), "left")
-                .withColumn("country_rate", F.coalesce("rate", F.lit(share)) - F.lit(share)))
-
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"), StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         LogisticRegression(labelCol="label", regParam=1 / math.sqrt(total + 100))]).fit(
-            with_rate(past).withColumn("label", F.col("churned").cast("double")))
-    return model.transform(with_rate(now)).select(
+            past.withColumn("label", F.col("churned").cast("double")))
+    return model.transform(now).select(
         "user_id", "churned", vector_to_array("probability")[1].alias("churn_chance"))
