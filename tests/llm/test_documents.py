@@ -84,6 +84,30 @@ def test_passage_is_found_behind_documents_with_its_phrases_alone(spark):
     assert got == {(57, 0, 60, 56, 50), (57, 110, 170, 56, 50)}
 
 
+def test_common_phrases_and_repetitive_texts_do_not_multiply_pairs(spark):
+    """A line of 25 words that all texts have is no passage; a passage that all have gives one pair for each text."""
+    line, passage = prose(50, 25), prose(51, 60)
+    texts = [f"{prose(500 + k, 60)} {line} {prose(700 + k, 60)} {passage if k % 2 else ''}" for k in range(80)]
+    texts += ["ha " * 100_000, "ha " * 200, None, ""]
+    docs = table(spark, texts)
+    got = passages.repeated_passages(docs).collect()
+    assert {r.doc_id for r in got} == {*range(3, 80, 2), 81} and len(got) < 2 * 40
+    keys, _ = passages.passage_keys(passages.runs(passages.word_hashes(texts[80]), passages.WIDTH))
+    assert len(keys) == passages.GROUPS
+
+
+def test_passages_with_edits_are_found(spark):
+    """Each of 200 passages of 60 words comes back with two words changed; at least nine in ten must be found."""
+    texts = []
+    for k in range(200):
+        passage = prose(900 + k, 60).split()
+        edited = [*passage]
+        edited[7 + k % 20], edited[35 + k % 15] = "changed", "twice"
+        texts += [f"{prose(2000 + k, 40)} {' '.join(passage)}", f"{' '.join(edited)} {prose(3000 + k, 40)}"]
+    got = {(r.doc_id, r.other_id) for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert got <= {(k + 1, k) for k in range(0, 400, 2)} and len(got) >= 180
+
+
 def test_line_index_is_reversible(spark):
     line = "A line that many pages share"
     texts = [f"{line}\nfirst", f" {line.upper()} \nsecond", f"third\n{line}\n{line}", None, "", "short\nshort"]
