@@ -8,12 +8,12 @@ or more of their union; linked documents form groups.
 2. A table key of ordinary banding joins several MinHash values, and many
    tables need many values.  Here two small collections of ``BANDS`` half keys
    each are computed, and the tables' keys are all pairs of one half from either
-   collection: ``BANDS**2`` tables from ``2 * BANDS`` half keys.  Half keys that
-   only one class has are dropped first, as no pair with them can meet.
-3. Classes with equal table keys are candidates.  Within a key's bucket, which may
+   collection: ``BANDS**2`` tables from ``2 * BANDS`` half keys.
+3. Classes with equal keys are candidates.  Within a key's bucket, which may
    hold a large part of all documents, classes are paired with a few others in an
-   order that every table shuffles anew.  Buckets that still span several
-   groups are dealt again until a pass finds no new link.
+   order that every pass shuffles anew.  The first pass looks at the half keys alone and joins most
+   copies into groups.  Tables are built only from half keys that many classes in several groups
+   share, as no other can lead to a new link; their buckets are dealt until a pass finds none.
 4. Pages from one template can fill a bucket and yet hardly link, so an empty pass proves nothing.  The
    classes of buckets that still span several groups are therefore joined on their rarest shingles: a pair at
    75% shares one of these for certain, and no pair in different groups is left out.
@@ -57,7 +57,9 @@ SIGNATURE = StructType().add("n", LongType()).add("a", LongType()).add("b", Long
 
 def half_keys(shingles: np.ndarray) -> np.ndarray:
     """``2 * BANDS`` half keys, each made from the MinHash values of ``ROWS`` hash functions."""
-    least = np.array([mix(shingles * seed).min() for seed in _seeds]).reshape(2 * BANDS, ROWS)
+    # All functions at once, over stretches that stay in the processor's cache.
+    least = np.min([mix(shingles[k:k + 500] * _seeds[:, None]).min(axis=1) for k in range(0, len(shingles), 500)],
+                   axis=0).reshape(2 * BANDS, ROWS)
     key = np.arange(2 * BANDS, dtype=np.uint64)
     for k in range(ROWS):
         key = mix(key * np.uint64(31) + least[:, k])
@@ -109,18 +111,33 @@ def _overlapping(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _buckets(classes: DataFrame) -> DataFrame:
-    """``bucket``, ``rep``: the table keys that at least two classes share."""
-    halves = classes.select("rep", F.posexplode("halves").alias("place", "half"))
-    met = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
-    sides = (halves.join(met, "half").groupBy("rep")
-             .agg(F.collect_list(F.when(F.col("place") < BANDS, F.col("half"))).alias("left"),
-                  F.collect_list(F.when(F.col("place") >= BANDS, F.col("half"))).alias("right")))
-    keys = (sides.select("rep", F.explode("left").alias("l"), "right")
-            .select("rep", "l", F.explode("right").alias("r"))
-            .select("rep", F.xxhash64("l", "r").alias("bucket")))
-    sizes = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    return keys.join(sizes, "bucket")
+def _half_buckets(classes: DataFrame) -> DataFrame:
+    """``bucket``, ``rep``, ``left``, ``size``: the half keys that at least two classes share, and their collection."""
+    halves = classes.select("rep", F.posexplode("halves").alias("place", "bucket")).select(
+        "rep", "bucket", (F.col("place") < BANDS).alias("left"))
+    return halves.join(halves.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "bucket")
+
+
+def _table_buckets(halves: DataFrame) -> DataFrame:
+    """``bucket``, ``rep``, ``component``, ``size``: the table keys made of these half keys that several groups share."""
+    sides = halves.groupBy("rep", "component").agg(F.collect_list(F.when(F.col("left"), F.col("bucket"))).alias("l"),
+                                                   F.collect_list(F.when(~F.col("left"), F.col("bucket"))).alias("r"))
+    keys = (sides.select("rep", "component", F.explode("l").alias("l"), "r")
+            .select("rep", "component", "l", F.explode("r").alias("r"))
+            .select("rep", "component", F.xxhash64("l", "r").alias("bucket")))
+    shared = (keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("least"),
+                                         F.max("component").alias("most"))
+              .where("least < most").select("bucket", "size"))
+    return keys.join(shared, "bucket")
+
+
+def _still_open(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The buckets that may hold further links: small ones have been compared in full, and one within a group stays so."""
+    large = (buckets.where(F.col("size") > SMALL).drop("component").join(groups, "rep", "left")
+             .withColumn("component", F.coalesce("component", "rep")))
+    several = (large.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+               .where("least < most").select("bucket"))
+    return written(large.join(several, "bucket"), "open-buckets")
 
 
 def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
@@ -185,25 +202,24 @@ def _linked(new: DataFrame, groups: DataFrame | None) -> DataFrame:
         .toDF("rep", "component")
 
 
-def _groups(buckets: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+def _groups(half_buckets: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     """``rep``, ``component`` of all linked classes: quick passes while they find links, then all pairs still open."""
-    left = buckets.withColumn("component", F.col("rep"))
     halves = classes.select("rep", "halves")
-    groups = None
-    turn = 0
-    while True:
-        close = (_candidates(left, turn).join(halves.toDF("x", "x_halves"), "x").join(halves.toDF("y", "y_halves"), "y")
+
+    def dealt(buckets: DataFrame, turn: int) -> DataFrame:
+        close = (_candidates(buckets, turn).join(halves.toDF("x", "x_halves"), "x").join(halves.toDF("y", "y_halves"), "y")
                  .where(F.size(F.array_intersect("x_halves", "y_halves")) >= MIN_SHARED).select("x", "y"))
-        new = _confirmed(close, sets)
-        if groups is not None and new.isEmpty():
+        return _confirmed(close, sets)
+
+    groups = _linked(dealt(half_buckets.withColumn("component", F.col("rep")), 0), None)
+    left = written(_table_buckets(_still_open(half_buckets, groups)), "buckets")
+    turn = 1
+    while not left.isEmpty():
+        new = dealt(left, turn)
+        if new.isEmpty():
             break
         groups = _linked(new, groups)
-        # Small buckets have been compared in full, and a bucket within one group stays so.
-        large = (left.where(F.col("size") > SMALL).drop("component").join(groups, "rep", "left")
-                 .withColumn("component", F.coalesce("component", "rep")))
-        several = (large.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-                   .where("least < most").select("bucket"))
-        left = written(large.join(several, "bucket"), "open-buckets")
+        left = _still_open(left, groups)
         turn += 1
     if left.isEmpty():
         return groups
@@ -225,7 +241,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                      .select("doc_id", "s.*"), "signatures")
     classes = written(signed.where("n > 0 AND doc_id IS NOT NULL").groupBy("a", "b", "n")
                       .agg(F.min("doc_id").alias("rep"), F.any_value("halves").alias("halves")), "text-classes")
-    buckets = written(_buckets(classes), "buckets")
+    buckets = written(_half_buckets(classes), "half-buckets")
     members = buckets.select(F.col("rep").alias("doc_id")).distinct()
     sets = written(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(members, "doc_id", "left_semi")
                    .groupBy("doc_id").agg(F.max("text").alias("text"))
