@@ -39,8 +39,7 @@ CANDIDATES = {
 NEEDS = {"email": "@", "address": "@", "phone": "+", "ip": "."}
 # A plus sign and up to three digits, if a separator or a whole number of ten digits follows.
 COUNTRY_CODE = r"^\+(?:[0-9]{1,3}(?=[ ().-]|[0-9]{10}$)[ ().-]*)?"
-# Candidates that the trees learn from, and accepted candidates that must be right.
-MAX_EXAMPLES = 20_000
+# Accepted candidates that must be right.
 PRECISION = 0.9
 
 
@@ -129,16 +128,11 @@ def _judged(candidates: DataFrame) -> DataFrame:
     rows = candidates.withColumns({k: v.cast("double") for k, v in _features(F.col("match"), F.col("before"), F.col("after")).items()})
     rows = written(VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep").transform(rows)
                    .select("doc_id", "text_key", "start", "end", "label", "known", "features"), "personal-candidates")
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    if len(sizes) < 2:
-        return rows.where(F.lit(False))
-    share = min(1.0, MAX_EXAMPLES / sum(sizes.values()))
-    drawn = F.xxhash64("doc_id", "start")
-    examples = rows.where(drawn / F.lit(2.0 ** 64) + 0.5 < share).withColumn("part", F.pmod(drawn, F.lit(3)))
+    examples = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(3)))
     train = examples.where("part > 0")
     if train.select("label").distinct().count() < 2:
         return rows.where(F.lit(False))
-    model = GBTClassifier(maxIter=15, maxDepth=4, seed=7).fit(train.repartition(4))
+    model = GBTClassifier(maxIter=15, maxDepth=4, seed=7).fit(train)
     score = F.round(vector_to_array("probability")[1], 2)
     # Scores have two decimals, so at most 101 rows come back.
     tested = model.transform(examples.where("part = 0")).groupBy(score.alias("score")).agg(

@@ -38,3 +38,13 @@ def test_token_ids_round_trip_in_columns(spark):
     docs = spark.createDataFrame([("Two words.",), (None,), ("",)], "text string").repartition(3)
     got = docs.select("text", bpe.encode("text", tokenizer).alias("ids")).withColumn("back", bpe.decode("ids", tokenizer)).collect()
     assert {(r.text, bool(r.ids), r.back == "") for r in got} == {("Two words.", True, False), (None, False, True), ("", False, True)}
+
+
+def test_trees_learn_from_every_candidate(spark, monkeypatch):
+    """Two thirds of the candidates are learned from, however many there are.  The phone number is made up for the test."""
+    seen, fit = [], personal_data.GBTClassifier.fit
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, rows: seen.append(rows.count()) or fit(self, rows))
+    personal_data._judged(spark.range(60_000).selectExpr(
+        "id AS doc_id", "id AS text_key", "0 AS start", "11 AS end", "'+4412345678' AS match",
+        "if(id % 2 = 0, 'no ', 'call ') AS before", "'' AS after", "double(id % 2) AS label", "id % 2 = 1 AS known"))
+    assert 39_000 < seen[0] < 41_000
