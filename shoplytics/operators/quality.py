@@ -4,8 +4,8 @@ Array references (order lines, viewed products) are checked with a join to
 the catalog ids, never with a driver-side list.  Each row is tagged with an
 id on the scan itself, before any redistribution, so every branch of the plan
 sees the same id for the same row.  The unnested references are joined to the
-catalog, the ids of rows with an unknown reference are collected by a small
-aggregation, and those ids are joined back to the rows.
+catalog, and the ids of rows with an unknown reference become bitmaps, one bit
+a row, which are small enough to reach every task.  Whole rows are never shuffled.
 """
 
 from __future__ import annotations
@@ -28,13 +28,17 @@ def tag_rows(df: DataFrame) -> DataFrame:
 def flag_unknown_refs(tagged: DataFrame, refs: Column, known_ids: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: some element of ``refs`` is null or not among ``known_ids.id``.
 
-    Only the tags of flagged rows are shuffled back, not the rows.
+    Only references and tags are shuffled, not the rows.
     """
+    block, place = F.shiftright(ROW_TAG, 15), F.col(ROW_TAG).bitwiseAND(32767)
     known = known_ids.select(F.col("id").alias("_ref"), F.lit(True).alias("_known"))
     bad = (tagged.select(ROW_TAG, F.explode(refs).alias("_ref"))
            .join(known, "_ref", "left").where(F.col("_known").isNull())
-           .select(ROW_TAG).distinct().withColumn(flag, F.lit(True)))
-    return tagged.join(bad, ROW_TAG, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
+           .groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(place).alias("_bits")))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.expr(f"shiftright(_byte, cast({ROW_TAG} & 7 AS int)) & 1")
+    return (tagged.join(F.broadcast(bad), block == F.col("_block"), "left").withColumn("_byte", byte)
+            .withColumn(flag, F.coalesce(bit == 1, F.lit(False))).drop("_block", "_bits", "_byte"))
 
 
 def _known(df: DataFrame, column: str) -> DataFrame:
@@ -77,11 +81,11 @@ def validate_sessions(sessions: DataFrame, products: DataFrame, users: DataFrame
     """Every session row (repeats included) with six problem flags and ``valid``."""
     with_views = flag_unknown_refs(tag_rows(sessions), F.col("viewed_products"), _known(products, "product_id"),
                                    "unknown_view")
-    known_users = _known(users, "user_id").select(F.col("id").alias("user_id"), F.lit(True).alias("_user_known"))
+    with_users = flag_unknown_refs(with_views, F.array("user_id"), _known(users, "user_id"), "unknown_user")
     end, start, dur = F.col("end_time"), F.col("start_time"), F.col("duration_seconds")
-    flagged = with_views.join(known_users, "user_id", "left").select(
+    flagged = with_users.select(
         *sessions.columns,
-        F.col("_user_known").isNull().alias("unknown_user"),
+        "unknown_user",
         F.coalesce(end < start, F.lit(False)).alias("ends_before_start"),
         (end.isNotNull() & dur.isNotNull() & (dur != floor_seconds_between(start, end))).alias("duration_mismatch"),
         (end.isNull() | dur.isNull()).alias("missing_end"),

@@ -1,6 +1,7 @@
 """Joins, pricing, stock allocation and quality checks against SQL or brute force."""
 
 import datetime
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +30,19 @@ def test_matches_sql(spark, tables_dir, name, job, sql):
     assert_same(job(spark, tables_dir), tables_dir, sql)
 
 
+def test_checking_sessions_never_shuffles_whole_rows(spark, tiny_dir):
+    t, threshold = (lambda name: spark.read.parquet(f"{tiny_dir}/shop_{name}.parquet")), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        flagged = quality.validate_sessions(t("sessions"), t("products"), t("users"))
+        plan = flagged._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set(threshold, before)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert moved and not [columns for columns in moved if "page_views" in columns]
+
+
 def test_users_with_orders_embeds_every_order(spark, tables_dir):
     got = {r.user_id: sorted((o.transaction_id, str(o.timestamp), str(o.total), str(o.status)) for o in r.orders)
            for r in catalog.users_with_orders(spark, tables_dir).collect()}
