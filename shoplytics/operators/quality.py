@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.functions.bitmaps import bitmaps, mark
 from shoplytics.functions.dates import floor_seconds_between
 from shoplytics.functions.money import MONEY_SUM
 
@@ -30,15 +31,10 @@ def flag_unknown_refs(tagged: DataFrame, refs: Column, known_ids: DataFrame, fla
 
     Only references and tags are shuffled, not the rows.
     """
-    block, place = F.shiftright(ROW_TAG, 15), F.col(ROW_TAG).bitwiseAND(32767)
     known = known_ids.select(F.col("id").alias("_ref"), F.lit(True).alias("_known"))
     bad = (tagged.select(ROW_TAG, F.explode(refs).alias("_ref"))
-           .join(known, "_ref", "left").where(F.col("_known").isNull())
-           .groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(place).alias("_bits")))
-    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    bit = F.expr(f"shiftright(_byte, cast({ROW_TAG} & 7 AS int)) & 1")
-    return (tagged.join(F.broadcast(bad), block == F.col("_block"), "left").withColumn("_byte", byte)
-            .withColumn(flag, F.coalesce(bit == 1, F.lit(False))).drop("_block", "_bits", "_byte"))
+           .join(known, "_ref", "left").where(F.col("_known").isNull()))
+    return mark(tagged, F.col(ROW_TAG), bitmaps(bad, F.col(ROW_TAG)), flag)
 
 
 def _known(df: DataFrame, column: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same, duck
-from shoplytics.operators import baskets, inventory, quality, relations
+from shoplytics.operators import baskets, dedup, inventory, quality, relations
 from shoplytics.plans import catalog
 from shoplytics.plans import quality as quality_jobs
 
@@ -188,3 +188,10 @@ def test_current_sessions_keeps_latest_copy(spark, tables_dir):
         r = got[sid]
         assert r.copies == copies
         assert (r.source_file, r.end_time, r.duration_seconds) == (best["f"], best["e"], best["d"])
+
+
+def test_only_repeated_records_are_reduced(spark):
+    """Records sent once pass by; a null id counts like any other."""
+    ids = [f"s{k}" for k in range(1000)] + ["s7", "s7", "s999", None, None]
+    rows = dedup.mark_repeated(spark.createDataFrame([(i,) for i in ids], "id string"), "id", "again")
+    assert sorted((r.id or "" for r in rows.where("again").collect())) == ["", "", "s7", "s7", "s7", "s999", "s999"]
