@@ -13,8 +13,8 @@ or more of their union; linked documents form groups.
    hold a large part of all documents, classes are paired with a few others in an
    order that every pass shuffles anew.  The first pass looks at the half keys alone and joins most
    copies into groups.  Tables are built only from half keys that many classes in several groups
-   share, as no other can lead to a new link; their buckets are dealt until a pass finds none.
-4. Pages from one template can fill a bucket and yet hardly link, so an empty pass proves nothing.  The
+   share, as no other can lead to a new link; their buckets are dealt while a pass finds enough links to pay.
+4. Pages from one template can fill a bucket and yet hardly link, so no pass proves that none is left.  The
    classes of buckets that still span several groups are therefore joined on their rarest shingles: a pair at
    75% shares one of these for certain, and no pair in different groups is left out.
 5. Candidates are confirmed on their whole shingle sets.
@@ -43,8 +43,9 @@ ROWS = 2
 SMALL = 5
 # Rows of a bucket that one window holds; larger buckets are split.
 SPLIT = 5000
-# Large buckets take turns: each pass deals one in so many.
-TURNS = 3
+# Large buckets take turns: each pass deals one in so many of the half keys' buckets, and of the tables'.
+# Classes that are much alike share dozens of tables, so they still meet several others in each pass.
+HALF_TURNS, TABLE_TURNS = 3, 9
 # Half keys that a pair must share to be looked at closely. A pair at 75% shares 13 of 24 on average,
 # and fewer than 5 with a chance of 1 in 15,000.
 MIN_SHARED = 5
@@ -133,14 +134,16 @@ def _table_buckets(halves: DataFrame) -> DataFrame:
 
 def _still_open(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """The buckets that may hold further links: small ones have been compared in full, and one within a group stays so."""
-    large = (buckets.where(F.col("size") > SMALL).drop("component").join(groups, "rep", "left")
-             .withColumn("component", F.coalesce("component", "rep")))
+    # One row per class meets its group, not one for each of its buckets.
+    held = F.collect_list(F.struct(*(c for c in buckets.columns if c not in ("rep", "component")))).alias("held")
+    large = (buckets.where(F.col("size") > SMALL).groupBy("rep").agg(held).join(groups, "rep", "left")
+             .select("rep", F.coalesce("component", "rep").alias("component"), F.inline("held")))
     several = (large.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
                .where("least < most").select("bucket"))
     return written(large.join(several, "bucket"), "open-buckets")
 
 
-def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
+def _candidates(buckets: DataFrame, turn: int, turns: int) -> DataFrame:
     """Pairs ``x < y`` of classes in different groups: all of a small bucket, a few per class of a large one.
 
     A class of a large bucket meets its neighbours in a shuffled order and the
@@ -152,7 +155,7 @@ def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
     order = "OVER (PARTITION BY bucket, part ORDER BY turn, rep)"
     near = [f"lag(me, {k}) {order}" for k in range(1, SMALL)]
     others = F.expr(f"IF(size <= {SMALL}, array({', '.join(near)}), array({near[0]}, first(me) {order}))")
-    dealt = (F.col("size") <= SMALL) | (F.pmod("bucket", F.lit(TURNS)) == turn % TURNS)
+    dealt = (F.col("size") <= SMALL) | (F.pmod("bucket", F.lit(turns)) == turn % turns)
     return (parts.where(dealt).select("rep", "component", others.alias("others"))
             .select("rep", "component", F.explode("others").alias("other"))
             .where("component != other.component")
@@ -206,20 +209,31 @@ def _groups(half_buckets: DataFrame, classes: DataFrame, sets: DataFrame) -> Dat
     """``rep``, ``component`` of all linked classes: quick passes while they find links, then all pairs still open."""
     halves = classes.select("rep", "halves")
 
-    def dealt(buckets: DataFrame, turn: int) -> DataFrame:
-        close = (_candidates(buckets, turn).join(halves.toDF("x", "x_halves"), "x").join(halves.toDF("y", "y_halves"), "y")
+    def dealt(buckets: DataFrame, turn: int, turns: int) -> DataFrame:
+        close = (_candidates(buckets, turn, turns)
+                 .join(halves.toDF("x", "x_halves"), "x").join(halves.toDF("y", "y_halves"), "y")
                  .where(F.size(F.array_intersect("x_halves", "y_halves")) >= MIN_SHARED).select("x", "y"))
         return _confirmed(close, sets)
 
-    groups = _linked(dealt(half_buckets.withColumn("component", F.col("rep")), 0), None)
+    def extent(groups: DataFrame) -> tuple[int, int]:
+        """How many classes have joined another's group, and the size of the largest group."""
+        sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+        return sizes.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first()
+
+    groups = _linked(dealt(half_buckets.withColumn("component", F.col("rep")), 0, HALF_TURNS), None)
     left = written(_table_buckets(_still_open(half_buckets, groups)), "buckets")
-    turn = 1
+    turn, (joined, _) = 1, extent(groups)
     while not left.isEmpty():
-        new = dealt(left, turn)
+        new = dealt(left, turn, TABLE_TURNS)
         if new.isEmpty():
             break
         groups = _linked(new, groups)
         left = _still_open(left, groups)
+        before, (joined, largest) = joined, extent(groups)
+        # As many classes as were just found may still be missing, and each may meet the whole largest group below.
+        # Once that is less work than another pass, passes do not pay.
+        if (joined - before) * largest < left.count():
+            break
         turn += 1
     if left.isEmpty():
         return groups

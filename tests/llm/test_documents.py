@@ -53,6 +53,33 @@ def test_near_duplicates_among_pages_of_one_template(spark):
     assert {(r.doc_id, r.component_id) for r in got} == {(pages - 10 + k, k) for k in range(10)}
 
 
+def test_near_duplicate_passes_end_once_they_find_little(spark, monkeypatch):
+    """A class meets its group once in each pass, and few passes come before all open pairs are compared."""
+    rng, passes, deal = random.Random(5), [], near_duplicates._candidates
+    monkeypatch.setattr(near_duplicates, "_candidates", lambda *a: passes.append(1) or deal(*a))
+    template, texts = prose(30, 150).split(), []
+    for k in range(500):
+        words = list(template)
+        for at in rng.sample(range(150), rng.choice([1, 2, 3, 4, 5, 6])):
+            words[at] = f"own{k}x{at}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in map(str.split, texts)]
+    root = list(range(len(texts)))
+
+    def find(k):
+        while root[k] != k:
+            k = root[k]
+        return k
+
+    for y in range(len(texts)):
+        for x in range(y):
+            if 100 * len(sets[x] & sets[y]) >= 75 * len(sets[x] | sets[y]) and find(x) != find(y):
+                root[max(find(x), find(y))] = min(find(x), find(y))
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(table(spark, texts)).collect()}
+    assert got == {k: find(k) for k in range(len(texts))}
+    assert len(passes) <= 2
+
+
 def test_repeated_passages(docs):
     got = {(r.doc_id, r.other_id): r for r in passages.repeated_passages(docs).collect()}
     assert {k[0] for k in got} == {1, 2, 10}
