@@ -1,7 +1,7 @@
 """Scoring texts with a context tree: bytes as binary decisions, every context depth mixed.
 
-A word is coded byte by byte, a byte as eight binary decisions.  Each context (the
-last 0 to ``DEPTH`` bytes of the word, and the bits so far) counts how often either
+A text, its words joined by single spaces, is coded byte by byte, a byte as eight binary decisions.  Each context (the
+last 0 to ``DEPTH`` bytes, also those of the word before, and the bits so far) counts how often either
 bit followed and estimates the next one by Krichevsky and Trofimov's rule,
 (n + 1/2) / (total + 1).  Context-tree weighting mixes the estimates of all depths
 by how well each coded the training text.  The share of contexts never seen goes
@@ -12,8 +12,7 @@ weighted in parallel; only the contexts above them, at most 65,536, meet on one
 The model is a table: every byte with its context, also those of texts it did not learn from,
 and that byte's probability.
 
-A text's words and its end are scored one by one, so each distinct word is scored
-once, however often it occurs.  Words and contexts are counted over the whole corpus and stay in
+Words, for the score by frequency alone, and contexts are counted over the whole corpus and stay in
 distributed tables.  Only frequent ones (``HEAD_WORDS`` and ``HEAD_PAIRS`` at most) are sent to all
 tasks; the others meet their scores in a join.
 """
@@ -39,6 +38,8 @@ HEAD_PAIRS = 2_000_000
 HEAD_WORDS = 300_000
 # Pairs of a context and a byte that a task weighs at a time.
 BLOCK = 50_000
+# Bytes of text that a task codes at a time.
+STRETCH = 2_000_000
 # The token after a text's last word; no word holds a line break.
 END = b"\n"
 
@@ -48,17 +49,23 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
 
 
-def coded_bytes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte to code: the word it belongs to, and the byte with its ``DEPTH`` predecessors as one number.
+def coded_bytes(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte to code, in stretches: its text, and the byte with its ``DEPTH`` predecessors as one number.
 
-    A word is followed by a space; contexts reach back to the word's start, where zeros stand.
+    The tokens of a text are joined by spaces, and contexts reach back over them; zeros stand before a text.
     """
-    coded = [w if w == END else w + b" " for w in words]
-    sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-    data = np.frombuffer((b"\0" * DEPTH).join([b"", *coded]), np.uint8).astype(np.int64)
-    owner = np.repeat(np.arange(len(coded)), sizes)
-    at = np.arange(len(owner)) + DEPTH * (owner + 1)
-    return owner, sum(data[at - back] << (8 * back) for back in range(DEPTH + 1))
+    coded = [b" ".join(t) for t in texts]
+    sizes = np.fromiter(map(len, coded), np.int64, len(coded)) + DEPTH
+    owners = np.repeat(np.arange(len(coded), dtype=np.int32), sizes)
+    coding = np.ones(len(owners), bool)
+    coding[((np.cumsum(sizes) - sizes)[:, None] + np.arange(DEPTH)).ravel()] = False
+    data = np.frombuffer((b"\0" * DEPTH).join([b"\0" * DEPTH, *coded]), np.uint8)
+    for begin in range(0, len(owners), STRETCH):
+        part = slice(begin, begin + STRETCH)
+        own, at = owners[part], coding[part]
+        near = data[begin:begin + len(own) + DEPTH].astype(np.int64)
+        pairs = sum(near[DEPTH - back:DEPTH - back + len(own)] << (8 * back) for back in range(DEPTH + 1))
+        yield own[at], pairs[at]
 
 
 def _bits(pairs: np.ndarray, depth: int):
@@ -68,28 +75,17 @@ def _bits(pairs: np.ndarray, depth: int):
         yield (pairs >> shift) & 1, context << 8 | ((pairs & 255 | 256) >> (shift + 1))
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
-    """A batch's words in blocks of bounded size, with the place of each block's first word."""
-    block, size, begin = [], 0, 0
-    for k, word in enumerate(batch["word"]):
-        block.append(word.as_py())
-        size += len(block[-1])
-        if size > 200_000:
-            yield begin, block
-            block, size, begin = [], 0, k + 1
-    if block:
-        yield begin, block
-
+def count_contexts(docs: DataFrame) -> DataFrame:
+    """``pair``, a context and a byte, ``n`` (times in the texts that are not ``held``) and ``places`` (times in all)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = np.array(batch["held"].to_pylist(), np.int64)
+            for owner, pairs in coded_bytes([tokens(t.as_py()) for t in batch["text"]]):
+                found, times = np.unique(pairs << 1 | held[owner], return_counts=True)
+                yield pa.RecordBatch.from_pydict({"pair": found >> 1, "n": times * (1 - (found & 1)), "places": times})
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each pair of a context and a byte occurs in the training text, and in how many places of words."""
-    for batch in batches:
-        times = batch["c"].to_numpy()
-        for begin, words in _blocks(batch):
-            owner, pairs = coded_bytes(words)
-            distinct, place = np.unique(pairs, return_inverse=True)
-            yield pa.RecordBatch.from_pydict({
-                "pair": distinct, "n": np.bincount(place, times[begin + owner]), "places": np.bincount(place)})
+    return (docs.mapInArrow(count, "pair bigint, n bigint, places bigint")
+            .groupBy("pair").agg(F.sum("n").alias("n"), F.sum("places").alias("places")))
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -209,16 +205,12 @@ def _least_step(table: DataFrame, count: str, room: int) -> int:
     return least
 
 
-def learn_contexts(counts: DataFrame) -> DataFrame:
-    """The context tree of a table of words (``word``) and how often each occurs in the training text (``c``).
+def learn_contexts(pairs: DataFrame) -> DataFrame:
+    """The context tree of a table of counted contexts and bytes.
 
-    One row per ``pair`` of a context and a byte in any word: ``score``, the byte's log10 probability there, and
-    ``places``, in how many places of the table's words it stands.
+    One row per ``pair``: ``score``, the byte's log10 probability in its context, and ``places``, as given.
     """
-    spark = counts.sparkSession
-    pairs = written(counts.select("word", "c").mapInArrow(_count_pairs, "pair bigint, n double, places bigint")
-                    .groupBy("pair").agg(F.sum("n").cast("bigint").alias("n"), F.sum("places").alias("places")),
-                    "context-counts")
+    spark = pairs.sparkSession
     tree = F.shiftright("pair", 8).bitwiseAND(0xFFFF)
     trees = pairs.withColumn("tree", tree).repartition("tree").sortWithinPartitions("tree").drop("tree")
     top = spark.sparkContext.broadcast(_top(
@@ -238,42 +230,8 @@ def learn_contexts(counts: DataFrame) -> DataFrame:
     return written(trees.mapInArrow(score, "pair bigint, places bigint, score double"), "context-scores")
 
 
-def score_words(counts: DataFrame, total: int, distinct: int) -> DataFrame:
-    """``word``, ``n``, ``known``, ``base`` and ``score`` for every word of a table of counts."""
-    contexts = learn_contexts(counts)
-    head = contexts.where(_size_step("places") >= _least_step(contexts, "places", HEAD_PAIRS)).orderBy("pair").toArrow()
-    frequent = counts.sparkSession.sparkContext.broadcast((head["pair"].to_numpy(), head["score"].to_numpy()))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A last entry that no pair equals.
-        known, value = np.append(frequent.value[0], 1 << 62), np.append(frequent.value[1], 0.0)
-        for batch in batches:
-            for begin, words in _blocks(batch):
-                owner, pairs = coded_bytes(words)
-                distinct_pairs, place = np.unique(pairs, return_inverse=True)
-                at = np.searchsorted(known, distinct_pairs)
-                found = known[at] == distinct_pairs
-                rare = ~found[place]
-                ends = np.cumsum(np.append(0, np.bincount(owner, rare, len(words)))).astype(np.int32)
-                part = batch.slice(begin, len(words))
-                c = part["c"].to_numpy()
-                yield pa.RecordBatch.from_pydict({
-                    "word": part["word"], "n": part["n"], "known": (c > 0).astype(np.int64),
-                    "base": np.log10((c + 0.1) / (total + 0.1 * (distinct + 1))),
-                    "score": np.bincount(owner, np.where(found, value[at], 0.0)[place], len(words)),
-                    "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(pairs[rare]))})
-
-    scored = written(counts.mapInArrow(
-        score, "word binary, n bigint, known bigint, base double, score double, rare array<bigint>"), "word-scores")
-    rest = (scored.where(F.size("rare") > 0).select("word", F.explode("rare").alias("pair"))
-            .join(contexts.select("pair", F.col("score").alias("more")), "pair").groupBy("word").agg(F.sum("more").alias("more")))
-    completed = scored.where(F.size("rare") > 0).join(rest, "word").withColumn("score", F.col("score") + F.col("more"))
-    columns = ["word", "n", "known", "base", "score"]
-    return scored.where(F.size("rare") == 0).select(columns).union(completed.select(columns))
-
-
-def count_words(docs: DataFrame, held_out: Column) -> DataFrame:
-    """``word``, ``c`` (times in the training texts) and ``n`` (times in all) for every token of ``text``."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word``, ``c`` (times in the texts that are not ``held``) and ``n`` (times in all) for every token of ``text``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: tuple[Counter, Counter] = Counter(), Counter()
@@ -284,11 +242,14 @@ def count_words(docs: DataFrame, held_out: Column) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(
                     {"word": pa.array(table.keys(), pa.binary()), "c": n * (1 - held), "n": n})
 
-    return (docs.select("text", F.coalesce(held_out, F.lit(False)).alias("held"))
-            .mapInArrow(count, "word binary, c bigint, n bigint")
+    return (docs.mapInArrow(count, "word binary, c bigint, n bigint")
             .groupBy("word").agg(F.sum("c").alias("c"), F.sum("n").alias("n")))
 
 
+def _frequent(table: DataFrame, count: str, room: int) -> pa.Table:
+    return table.where(_size_step(count) >= _least_step(table, count, room)).toArrow()
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every text under a model learned from the rows where ``held_out`` is false.
 
@@ -298,38 +259,57 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     its end alone.  Every input row gives one row, also if a ``doc_id`` repeats.
     """
     spark = docs.sparkSession
-    counts = written(count_words(docs, held_out), "word-counts")
+    texts = docs.select("text", F.coalesce(held_out, F.lit(False)).alias("held"))
+    counts = written(count_words(texts), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    lexicon = score_words(counts, total, distinct)
-    head = lexicon.where(_size_step("n") >= _least_step(lexicon, "n", HEAD_WORDS)).toArrow()
+    lexicon = counts.select("word", "n", (F.col("c") > 0).cast("double").alias("known"),
+                            F.log10((F.col("c") + 0.1) / (total + 0.1 * (distinct + 1))).alias("base"))
+    words = _frequent(lexicon, "n", HEAD_WORDS)
+    contexts = learn_contexts(written(count_contexts(texts), "context-counts"))
+    pairs = _frequent(contexts, "places", HEAD_PAIRS).sort_by("pair")
     frequent = spark.sparkContext.broadcast((
-        {w.as_py(): k for k, w in enumerate(head["word"])},
-        np.column_stack([head[k].to_numpy().astype(np.float64) for k in ("known", "base", "score")])))
+        {w.as_py(): k for k, w in enumerate(words["word"])},
+        np.column_stack([words[k].to_numpy() for k in ("known", "base")]),
+        # A last entry that no pair equals.
+        np.append(pairs["pair"].to_numpy(), 1 << 62), np.append(pairs["score"].to_numpy(), 0.0)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, values = frequent.value
+        places, values, known, scores = frequent.value
         for batch in batches:
-            sums, sizes, rare = [], [], []
-            for text in batch["text"]:
-                found = tokens(text.as_py())
-                at = list(map(places.get, found))
-                rare.append([w for w, k in zip(found, at) if k is None] if None in at else [])
+            found = [tokens(text.as_py()) for text in batch["text"]]
+            sums, rare = [], []
+            for words in found:
+                at = list(map(places.get, words))
+                rare.append([w for w, k in zip(words, at) if k is None] if None in at else [])
                 sums.append(values[[k for k in at if k is not None]].sum(axis=0))
-                sizes.append(len(found))
-            sums = np.array(sums).reshape(-1, 3)
+            sums = np.array(sums).reshape(-1, 2)
+            score, ends, others = np.zeros(len(found)), np.zeros(len(found) + 1, np.int64), [np.zeros(0, np.int64)]
+            for owner, pairs in coded_bytes(found):
+                distinct_pairs, place = np.unique(pairs, return_inverse=True)
+                at = np.searchsorted(known, distinct_pairs)
+                seen = known[at] == distinct_pairs
+                score += np.bincount(owner, np.where(seen, scores[at], 0.0)[place], len(found))
+                left = ~seen[place]
+                ends[1:] += np.bincount(owner[left], minlength=len(found))
+                others.append(pairs[left])
+            offsets = pa.array(np.cumsum(ends).astype(np.int32))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": np.array(sizes, np.int64),
-                "known": sums[:, 0], "base": sums[:, 1], "score": sums[:, 2],
-                "rare": pa.array(rare, pa.list_(pa.binary()))})
+                "doc_id": batch["doc_id"], "held_out": batch["held_out"],
+                "n_tokens": np.fromiter(map(len, found), np.int64, len(found)),
+                "known": sums[:, 0], "base": sums[:, 1], "score": score, "rare": pa.array(rare, pa.list_(pa.binary())),
+                "pairs": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(others)))})
 
     rows = written(
         docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text").mapInArrow(
             add_up, "doc_id bigint, held_out boolean, n_tokens bigint, known double, base double, score double, "
-                    "rare array<binary>").withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    others = (rows.select("row", F.explode("rare").alias("word")).join(lexicon, "word")
-              .groupBy("row").agg(*(F.sum(k).alias(f"rare_{k}") for k in ("known", "base", "score"))))
+                    "rare array<binary>, pairs array<bigint>")
+        .withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    rare_words = (rows.select("row", F.explode("rare").alias("word")).join(lexicon, "word")
+                  .groupBy("row").agg(*(F.sum(k).alias(f"rare_{k}") for k in ("known", "base"))))
+    rare_pairs = (rows.select("row", F.explode("pairs").alias("pair")).join(contexts.select("pair", "score"), "pair")
+                  .groupBy("row").agg(F.sum("score").alias("rare_score")))
     value = {k: F.col(k) + F.coalesce(f"rare_{k}", F.lit(0.0)) for k in ("known", "base", "score")}
-    return rows.join(others, "row", "left").select(
+    return rows.drop("rare", "pairs").join(rare_words, "row", "left").join(rare_pairs, "row", "left").select(
         "doc_id", "held_out", "n_tokens", value["known"].cast("bigint").alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"), value["base"].alias("base_score"), value["score"].alias("score"))
 

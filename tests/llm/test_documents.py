@@ -206,6 +206,16 @@ def test_language_model_counts_and_prefers_seen_text(spark, docs):
     assert seen.score > 2 * strange.score
 
 
+def test_language_model_reads_on_across_words(spark):
+    """The same words in another order are less likely, and long texts are coded in stretches."""
+    words = prose(40, 60).split()
+    other = random.Random(1).sample(words, len(words))
+    texts = table(spark, [" ".join(words)] * 20 + [" ".join(words), " ".join(other)])
+    *_, seen, shuffled = language_model.score_texts(texts, texts["doc_id"] >= 20).orderBy("doc_id").collect()
+    assert seen.base_score == pytest.approx(shuffled.base_score)
+    assert seen.score > shuffled.score + 20
+
+
 def test_language_model_joins_rare_words_and_contexts(spark, docs, monkeypatch):
     whole = {r.doc_id: r.score for r in language_model.score_texts(docs, docs["doc_id"] == 10).collect()}
     monkeypatch.setattr(language_model, "HEAD_WORDS", 5)
