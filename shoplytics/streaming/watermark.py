@@ -65,27 +65,25 @@ def fold_batch(batch: DataFrame, batch_id: int, root: str, event_time: str, late
     prev = earlier[-1] if earlier else None
     before = read_watermark(spark, root, prev) if prev is not None else {}
     prev_max = before.get("max_event")
-    rows = batch.withColumn("_chunk", chunk if chunk is not None else F.lit(0)).persist()
-    try:
-        maxima = sorted(((r[0], r[1]) for r in rows.groupBy("_chunk").agg(F.max(event_time)).collect()),
-                        key=lambda r: (r[0] is None, r[0]))
-        running, cutoffs = prev_max, []
-        for value, chunk_max in maxima:
-            # A chunk that began in the batch before keeps the cutoff it began with.
-            continued = chunk is not None and not cutoffs and before.get("chunk") == str(value)
-            cutoffs.append((value, before["cut"] if continued else running - lateness if running is not None else None))
-            if chunk_max is not None:
-                running = chunk_max if running is None else max(running, chunk_max)
-        cut = spark.createDataFrame(cutoffs, StructType([rows.schema["_chunk"], StructField("_cut", TimestampNTZType())]))
-        marked = rows.join(F.broadcast(cut), rows["_chunk"].eqNullSafe(cut["_chunk"])).drop(cut["_chunk"])
-        late = F.coalesce(F.col(event_time) < F.col("_cut"), F.lit(False))
-        io.write_batch(marked.where(late).drop("_chunk", "_cut"), late_root, batch_id)
-        added = aggregate(marked.where(~late).drop("_chunk", "_cut"))
-        fields = spark.createDataFrame([], state_schema).schema.fields
-        io.write_batch(added.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields]),
-                       state_root, batch_id)
-    finally:
-        rows.unpersist()
+    # Read again for each result: kept in memory, a stored file's rows can take over ten times its size in one task.
+    rows = batch.withColumn("_chunk", chunk if chunk is not None else F.lit(0))
+    maxima = sorted(((r[0], r[1]) for r in rows.groupBy("_chunk").agg(F.max(event_time)).collect()),
+                    key=lambda r: (r[0] is None, r[0]))
+    running, cutoffs = prev_max, []
+    for value, chunk_max in maxima:
+        # A chunk that began in the batch before keeps the cutoff it began with.
+        continued = chunk is not None and not cutoffs and before.get("chunk") == str(value)
+        cutoffs.append((value, before["cut"] if continued else running - lateness if running is not None else None))
+        if chunk_max is not None:
+            running = chunk_max if running is None else max(running, chunk_max)
+    cut = spark.createDataFrame(cutoffs, StructType([rows.schema["_chunk"], StructField("_cut", TimestampNTZType())]))
+    marked = rows.join(F.broadcast(cut), rows["_chunk"].eqNullSafe(cut["_chunk"])).drop(cut["_chunk"])
+    late = F.coalesce(F.col(event_time) < F.col("_cut"), F.lit(False))
+    io.write_batch(marked.where(late).drop("_chunk", "_cut"), late_root, batch_id)
+    added = aggregate(marked.where(~late).drop("_chunk", "_cut"))
+    fields = spark.createDataFrame([], state_schema).schema.fields
+    io.write_batch(added.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields]),
+                   state_root, batch_id)
     new_wm = running - lateness if running is not None else None
     files.write_text(spark, _meta_file(root, batch_id), json.dumps(
         {"max_event": running.isoformat() if running else None, "watermark": new_wm.isoformat() if new_wm else None,
