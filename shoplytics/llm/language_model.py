@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplytics.llm.words import portions
 from shoplytics.session import written
 from shoplytics.sources.tables import read_table
 
@@ -63,8 +64,10 @@ def coded_bytes(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarr
     for begin in range(0, len(owners), STRETCH):
         part = slice(begin, begin + STRETCH)
         own, at = owners[part], coding[part]
-        near = data[begin:begin + len(own) + DEPTH].astype(np.int64)
-        pairs = sum(near[DEPTH - back:DEPTH - back + len(own)] << (8 * back) for back in range(DEPTH + 1))
+        pairs = np.zeros(len(own), np.int64)
+        for back in range(DEPTH, -1, -1):
+            pairs <<= 8
+            pairs |= data[begin + DEPTH - back:begin + DEPTH - back + len(own)]
         yield own[at], pairs[at]
 
 
@@ -75,16 +78,17 @@ def _bits(pairs: np.ndarray, depth: int):
         yield (pairs >> shift) & 1, context << 8 | ((pairs & 255 | 256) >> (shift + 1))
 
 
+def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (p for batch in batches for p in portions(batch, STRETCH)):
+        held = np.array(part["held"].to_pylist(), np.int64)
+        for owner, pairs in coded_bytes([tokens(t.as_py()) for t in part["text"]]):
+            found, times = np.unique(pairs << 1 | held[owner], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"pair": found >> 1, "n": times * (1 - (found & 1)), "places": times})
+
+
 def count_contexts(docs: DataFrame) -> DataFrame:
     """``pair``, a context and a byte, ``n`` (times in the texts that are not ``held``) and ``places`` (times in all)."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = np.array(batch["held"].to_pylist(), np.int64)
-            for owner, pairs in coded_bytes([tokens(t.as_py()) for t in batch["text"]]):
-                found, times = np.unique(pairs << 1 | held[owner], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"pair": found >> 1, "n": times * (1 - (found & 1)), "places": times})
-
-    return (docs.mapInArrow(count, "pair bigint, n bigint, places bigint")
+    return (docs.mapInArrow(_count_contexts, "pair bigint, n bigint, places bigint")
             .groupBy("pair").agg(F.sum("n").alias("n"), F.sum("places").alias("places")))
 
 
@@ -275,7 +279,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, values, known, scores = frequent.value
-        for batch in batches:
+        for batch in (p for b in batches for p in portions(b, STRETCH)):
             found = [tokens(text.as_py()) for text in batch["text"]]
             sums, rare = [], []
             for words in found:

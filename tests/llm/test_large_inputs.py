@@ -1,8 +1,9 @@
-"""Inputs that once stopped a job: a filled-up line filter, a text full of matches, a very large labelled table."""
+"""Inputs that once stopped a job: a filled-up line filter, a text full of matches, very large tables and batches."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from shoplytics.llm import bpe, language_id, line_index, personal_data
+from shoplytics.llm import bpe, language_id, language_model, line_index, personal_data
 
 
 def lines(spark, first, count):
@@ -33,6 +34,17 @@ def test_language_sample_of_a_huge_table_is_not_empty(spark, monkeypatch):
     assert language_id.learn(docs, max_docs=10_000_000_000).languages == ["de"]
 
 
+def test_contexts_of_a_large_batch_are_counted_in_portions(monkeypatch):
+    texts = ["some words " * 5, None, "", "long " * 500, *["more words"] * 300]
+    batch = pa.record_batch({"text": texts, "held": [False] * len(texts)})
+    sizes, code = [], language_model.coded_bytes
+    monkeypatch.setattr(language_model, "STRETCH", 1000)
+    monkeypatch.setattr(language_model, "coded_bytes", lambda t: sizes.append(len(t)) or code(t))
+    places = sum(sum(b["places"].to_pylist()) for b in language_model._count_contexts(iter([batch])))
+    assert sizes == [3, 1, 100, 100, 100]
+    assert places == sum(len(b" ".join(language_model.tokens(t))) for t in texts)
+
+
 def test_token_ids_round_trip_in_columns(spark):
     tokenizer = spark.sparkContext.broadcast(bpe.tokenizer_text())
     docs = spark.createDataFrame([("Two words.",), (None,), ("",)], "text string").repartition(3)
