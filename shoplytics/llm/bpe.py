@@ -36,7 +36,8 @@ from shoplytics.sources.tables import read_table
 
 # Words kept per generation of a task process's cache.
 CACHED_WORDS = 200_000
-# Texts decoded at a time.
+# Texts encoded and decoded at a time.
+ENCODED_TEXTS = 500
 DECODED_TEXTS = 500
 END = "\ue000"
 # Python's white space that the tokenizer's \s does not match.
@@ -81,7 +82,9 @@ class WordEncoder:
         parsed = json.loads(text)
         model = parsed["model"]
         self.suffix = model["end_of_word_suffix"]
-        self.rules = Tokenizer.from_str(text)
+        # The normalizer and the word splitter alone; the vocabulary would be held twice.
+        self.rules = Tokenizer.from_str(json.dumps(parsed | {"added_tokens": [], "post_processor": None, "model": {
+            "type": "WordLevel", "vocab": {}, "unk_token": ""}}))
         # The short way holds for this word pattern only.
         self.latin = LATIN_RULE in json.dumps(parsed["pre_tokenizer"])
         vocab = model["vocab"]
@@ -196,6 +199,11 @@ class WordEncoder:
         ends = np.cumsum([0, *map(len, found)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
 
+    def encode_parts(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The lists of ``encode_all`` for a few texts at a time, as ids can take more room than the text."""
+        for begin in range(0, len(texts), ENCODED_TEXTS):
+            yield self.encode_all(texts.slice(begin, ENCODED_TEXTS))
+
 
 class WordDecoder:
     """The strings of a tokenizer file's tokens, word-end markers included."""
@@ -232,7 +240,7 @@ def encode(text: Column | str, tokenizer: Broadcast) -> Column:
         # The encoder and its words live as long as the task, as the worker goes on to others.
         encoder = WordEncoder(tokenizer.value)
         for texts in batches:
-            yield encoder.encode_all(texts)
+            yield from encoder.encode_parts(texts)
 
     return F.arrow_udf(ids, ArrayType(IntegerType()))(text)
 

@@ -45,6 +45,14 @@ def test_contexts_of_a_large_batch_are_counted_in_portions(monkeypatch):
     assert places == sum(len(b" ".join(language_model.tokens(t))) for t in texts)
 
 
+def test_token_ids_of_a_large_batch_come_in_parts():
+    encoder, texts = bpe.WordEncoder(bpe.tokenizer_text()), pa.array(["two words", None, "three more words"] * 400)
+    parts = list(encoder.encode_parts(texts))
+    assert [len(p) for p in parts] == [500, 500, 200] and pa.concat_arrays(parts).equals(encoder.encode_all(texts))
+    # The splitting rules hold no second vocabulary.
+    assert encoder.rules.get_vocab_size() == 0
+
+
 def test_token_ids_round_trip_in_columns(spark):
     tokenizer = spark.sparkContext.broadcast(bpe.tokenizer_text())
     docs = spark.createDataFrame([("Two words.",), (None,), ("",)], "text string").repartition(3)
