@@ -111,6 +111,20 @@ def test_passage_is_found_behind_documents_with_its_phrases_alone(spark):
     assert got == {(57, 0, 60, 56, 50), (57, 110, 170, 56, 50)}
 
 
+@pytest.mark.parametrize("block", [4_000, 3])
+def test_passage_is_found_behind_documents_with_most_of_it(spark, monkeypatch, block):
+    """The first two of five documents have 48 words of a passage of 50, too few to count; the others have all."""
+    monkeypatch.setattr(passages, "BLOCK", block, raising=False)
+    texts = []
+    for k in range(20):
+        passage = prose(5000 + k, 50).split()
+        texts += [f"{prose(6000 + 5 * k + n, 40)} {' '.join(passage[:48] if n < 2 else passage)} {prose(7000 + 5 * k + n, 40)}"
+                  for n in range(5)]
+    got = {(r.doc_id, r.start, r.end, r.other_id) for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert {g[:3] for g in got} == {(k, 40, 90) for k in range(100) if k % 5 > 2}
+    assert all(k // 5 == other // 5 and k > other for k, _, _, other in got)
+
+
 def test_common_phrases_and_repetitive_texts_do_not_multiply_pairs(spark):
     """A line of 25 words that all texts have is no passage; a passage that all have gives one pair for each text."""
     line, passage = prose(50, 25), prose(51, 60)
